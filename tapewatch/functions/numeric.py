@@ -10,7 +10,7 @@ from tapewatch.config import DEFAULT
 
 def finite_double(text: Column | str) -> Column:
     """Parse text (trimmed) as a double; null unless it is a finite number."""
-    x = F.try_cast(F.trim(F.col(text) if isinstance(text, str) else text), "double")
+    x = F.trim(F.col(text) if isinstance(text, str) else text).try_cast("double")
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 

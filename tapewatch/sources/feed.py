@@ -68,7 +68,7 @@ def parse_depth_events(messages: DataFrame) -> DataFrame:
     return staged.select(
         "msg_id", "symbol", "seq", "recv_ms", "parsed",
         F.when(ok, p["event_type"]).alias("event_type"),
-        F.when(ok, F.try_cast(p["event_ms_text"], "bigint")).alias("event_ms"),
+        F.when(ok, p["event_ms_text"].try_cast("bigint")).alias("event_ms"),
         side("b", "bids").alias("bids"),
         side("a", "asks").alias("asks"),
         F.when(F.col("parsed"), _has(k, "bids") & _has(k, "asks")).alias("is_snapshot"),
@@ -96,7 +96,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         *[c for c in messages.columns],
         kind.alias("kind"),
         F.when(snapshot, F.col("recv_ms"))
-        .when(delta, F.try_cast(p["event_ms_text"], "bigint"))
+        .when(delta, p["event_ms_text"].try_cast("bigint"))
         .alias("event_ms"),
         F.when(kind.isNotNull(), snapshot).alias("is_snapshot"),
         F.when(snapshot, first_two_items(F.coalesce(p["bids"], empty)))
