@@ -148,125 +148,118 @@ def add_noise(df: DataFrame, p: Params = DEFAULT) -> DataFrame:
 # ---------------------------------------------------------------- moves and scores
 
 
-def _top5_volume(levels: Column) -> Column:
+def _top5_sql(arr: str) -> str:
     """Total volume of the five best distinct prices of a priority-ordered array."""
-    init = F.struct(F.lit(0).alias("n"), F.lit(None).cast("double").alias("last"), F.lit(0).cast("long").alias("sum"))
+    n = "CASE WHEN o.price = acc.last THEN acc.n ELSE acc.n + 1 END"
+    return (f"aggregate({arr}, named_struct('n', 0, 'last', CAST(NULL AS DOUBLE), 'sum', CAST(0 AS BIGINT)), "
+            f"(acc, o) -> named_struct('n', {n}, 'last', o.price, "
+            f"'sum', CASE WHEN {n} <= 5 THEN acc.sum + o.volume ELSE acc.sum END)).sum")
 
-    def step(acc: Column, o: Column) -> Column:
-        same = F.coalesce(o["price"] == acc["last"], F.lit(False))
-        n = F.when(same, acc["n"]).otherwise(acc["n"] + 1)
-        return F.struct(n.alias("n"), o["price"].alias("last"),
-                        F.when(n <= 5, acc["sum"] + o["volume"]).otherwise(acc["sum"]).alias("sum"))
 
-    return F.aggregate(levels, init, step)["sum"]
+def _sell_fold_sql(src: str, volume: str) -> str:
+    """How many orders a market sell of ``volume`` consumes, and what is left of the next."""
+    return (f"aggregate({src}.bids, named_struct('rem', CAST({volume} AS BIGINT), 'k', 0, 'part', CAST(-1 AS BIGINT)), "
+            "(acc, o) -> CASE WHEN acc.rem <= 0 THEN acc "
+            "WHEN acc.rem >= o.volume THEN named_struct('rem', acc.rem - o.volume, 'k', acc.k + 1, 'part', acc.part) "
+            "ELSE named_struct('rem', CAST(0 AS BIGINT), 'k', acc.k, 'part', o.volume - acc.rem) END)")
+
+
+def _sold_sql(src: str, acc: str) -> str:
+    """The state after a sell: consumed orders dropped, the next one reduced."""
+    return (f"named_struct('bids', transform(slice({src}.bids, {acc}.k + 1, greatest(size({src}.bids) - {acc}.k, 0)), "
+            f"(o, i) -> CASE WHEN i = 0 AND {acc}.part >= 0 "
+            f"THEN named_struct('price', o.price, 'volume', {acc}.part, 'sus', o.sus) ELSE o END), "
+            f"'nr', {src}.nr + {acc}.k)")
+
+
+def _best_level_sql(src: str) -> str:
+    return (f"coalesce(aggregate(filter({src}.bids, o -> o.price = get({src}.bids, 0).price), CAST(0 AS BIGINT), "
+            "(a, o) -> a + o.volume), CAST(0 AS BIGINT))")
+
+
+def _cancel_sql(src: str) -> str:
+    return (f"named_struct('bids', filter({src}.bids, o -> NOT o.sus), "
+            f"'nr', {src}.nr + CASE WHEN exists({src}.bids, o -> o.sus) THEN 1 ELSE 0 END)")
 
 
 class _States:
-    """Builds the 14 move states of each row as staged columns."""
+    """Builds the move states of each row as staged SQL projections.
+
+    States are added breadth-first: every projection derives all states
+    whose parent already exists, so the 14 states need a handful of stages.
+    """
 
     def __init__(self, df: DataFrame, p: Params):
         self.df = df
         self.p = p
-        self.pending: dict[str, Column] = {}
-        self.dropped: set[str] = set()
+        self.pending: dict[str, str] = {}
+        self.drop: set[str] = set()
         self.sells: dict[str, str] = {}
 
     def flush(self) -> None:
-        """Add all pending columns in one projection."""
         if self.pending:
-            keep = [c for c in self.df.columns if c not in self.dropped]
-            self.df = self.df.select(*keep, *[e.alias(n) for n, e in self.pending.items()])
+            keep = [f"`{c}`" for c in self.df.columns if c not in self.drop]
+            self.df = self.df.selectExpr(*keep, *[f"{e} AS {n}" for n, e in self.pending.items()])
             self.pending = {}
-            self.dropped = set()
+            self.drop = set()
 
     def _need(self, *names: str) -> None:
         if any(n in self.pending for n in names):
             self.flush()
 
-    def _stage(self, name: str, expr: Column) -> str:
-        self.pending[name] = expr
-        return name
+    def base(self) -> None:
+        self.pending["s"] = "named_struct('bids', bids, 'nr', n_removed)"
 
-    def base(self, name: str = "s") -> str:
-        return self._stage(name, F.struct(F.col("bids").alias("bids"), F.col("n_removed").alias("nr")))
-
-    def cancel(self, src: str, dst: str) -> str:
+    def cancel(self, src: str, dst: str) -> None:
         self._need(src)
-        b = F.col(src)["bids"]
-        has = F.exists(b, lambda o: o["sus"])
-        return self._stage(dst, F.struct(
-            F.filter(b, lambda o: ~o["sus"]).alias("bids"),
-            (F.col(src)["nr"] + F.when(has, 1).otherwise(0)).alias("nr"),
-        ))
-
-    def sell(self, src: str, dst: str, volume: Column) -> str:
-        """Market-sell ``volume`` into the bids: best price first, then FIFO.
-
-        Staged in two projections: a scalar fold finds how many orders are
-        consumed and what is left of the next one; a slice then rebuilds the
-        queue. Call :meth:`finish_sell` to add the rebuilt state.
-        """
+        self.pending[dst] = _cancel_sql(src)
+
+    def sell(self, src: str, dst: str, volume_sql: str) -> None:
         self._need(src)
-        b = F.col(src)["bids"]
-        init = F.struct(volume.cast("long").alias("rem"), F.lit(0).alias("k"), F.lit(-1).cast("long").alias("part"))
-
-        def step(acc: Column, o: Column) -> Column:
-            return (
-                F.when(acc["rem"] <= 0, acc)
-                .when(acc["rem"] >= o["volume"],
-                      F.struct((acc["rem"] - o["volume"]).alias("rem"), (acc["k"] + 1).alias("k"), acc["part"].alias("part")))
-                .otherwise(F.struct(F.lit(0).cast("long").alias("rem"), acc["k"].alias("k"),
-                                    (o["volume"] - acc["rem"]).alias("part")))
-            )
-
-        self._stage(f"_{dst}_acc", F.struct(F.aggregate(b, init, step).alias("acc"), F.lit(src).alias("src")))
+        self.pending[f"_{dst}_acc"] = _sell_fold_sql(src, volume_sql)
         self.sells[dst] = src
-        return dst
-
-    def finish_sell(self, dst: str) -> str:
-        acc_name = f"_{dst}_acc"
-        self._need(acc_name)
-        src = self.sells.pop(dst)
-        b = F.col(src)["bids"]
-        acc = F.col(acc_name)["acc"]
-        rest = F.slice(b, acc["k"] + 1, F.greatest(F.size(b) - acc["k"], F.lit(0)))
-        rest = F.transform(rest, lambda o, i: F.when((i == 0) & (acc["part"] >= 0), o.withField("volume", acc["part"])).otherwise(o))
-        self._stage(dst, F.struct(rest.alias("bids"), (F.col(src)["nr"] + acc["k"]).alias("nr")))
-        self.dropped.add(acc_name)
-        return dst
-
-    def sell_best_level(self, src: str, dst: str) -> str:
+
+    def sell_best_level(self, src: str, dst: str) -> None:
         self._need(src)
-        b = F.col(src)["bids"]
-        best = F.get(b, 0)["price"]
-        level_vol = F.aggregate(F.filter(b, lambda o: o["price"] == best), F.lit(0).cast("long"),
-                                lambda acc, o: acc + o["volume"])
-        return self.sell(src, dst, F.coalesce(level_vol, F.lit(0)))
-
-    def score(self, st: str) -> tuple[Column, Column, Column]:
-        """(E, quiet, suspect gone) of a state."""
-        b = F.col(st)["bids"]
-        bb = F.get(b, 0)["price"]
-        ba = F.get(F.col("asks"), 0)["price"]
-        e = risk_score(bb, ba, _top5_volume(b), F.col("_a5"), F.col(st)["nr"], F.col("n_added"), self.p)
-        quiet = bb.isNull() | ba.isNull() | ((ba - bb) >= self.p.quiet_spread)
-        gone = ~F.exists(b, lambda o: o["sus"])
+        self.sell(src, dst, _best_level_sql(src))
+
+    def finish_sell(self, dst: str) -> None:
+        acc = f"_{dst}_acc"
+        self._need(acc)
+        self.pending[dst] = _sold_sql(self.sells.pop(dst), acc)
+        self.drop.add(acc)
+
+    def score_sql(self, st: str) -> tuple[str, str, str]:
+        """(E, quiet, suspect gone) of a state, as SQL."""
+        p = self.p
+        bb, ba = f"get({st}.bids, 0).price", "get(asks, 0).price"
+        b5 = _top5_volume_col(st)
+        imb = f"(CASE WHEN {b5} + _a5 = 0 THEN 0.0 ELSE abs({b5} - _a5) / ({b5} + _a5) END)"
+        cancel = f"coalesce(try_divide(CAST({st}.nr AS DOUBLE), CAST(n_added AS DOUBLE)), 0.0)"
+        e = (f"CASE WHEN {bb} IS NULL AND {ba} IS NULL THEN 0.0 "
+             f"WHEN {bb} IS NULL OR {ba} IS NULL THEN {p.one_sided_score} "
+             f"WHEN {bb} >= {ba} THEN {p.crossed_score} "
+             f"ELSE {p.spread_weight} * ({ba} - {bb}) + {p.imbalance_weight} * {imb} + {p.cancel_weight} * {cancel} END")
+        quiet = f"({bb} IS NULL OR {ba} IS NULL OR ({ba} - {bb}) >= {p.quiet_spread})"
+        gone = f"(NOT exists({st}.bids, o -> o.sus))"
         return e, quiet, gone
 
 
+def _top5_volume_col(st: str) -> str:
+    return f"_b5_{st}"
+
+
 def _with_risks(df: DataFrame, volume: Column, p: Params) -> DataFrame:
     """Adds book_risk, settled_risk and adversarial_risk columns."""
-    st = _States(df.withColumn("_a5", _top5_volume(F.col("asks"))), p)
-    # States are derived breadth-first so that each projection adds every
-    # state whose parent already exists: ten projections for 14 states.
-    st.base("s")
+    st = _States(df.withColumn("_mv", volume).selectExpr("*", f"{_top5_sql('asks')} AS _a5"), p)
+    st.base()
     st.sell_best_level("s", "sT")
     st.cancel("s", "sC")
-    st.sell("s", "sW", volume)
+    st.sell("s", "sW", "_mv")
     st.finish_sell("sT")
     st.finish_sell("sW")
     st.sell_best_level("sC", "sCT")
-    st.sell("sC", "sCW", volume)
+    st.sell("sC", "sCW", "_mv")
     st.cancel("sT", "sTC")
     st.sell_best_level("sW", "sWT")
     st.cancel("sW", "sWC")
@@ -284,39 +277,34 @@ def _with_risks(df: DataFrame, volume: Column, p: Params) -> DataFrame:
     st.finish_sell("sWTCT")
     st.flush()
     names = ["s", "sT", "sTC", "sTCT", "sC", "sCT", "sW", "sWT", "sWTC", "sWTCT", "sWC", "sWCT", "sCW", "sCWT"]
-    scored = st.df
+    # Top-five bid volume of every state first, then the scores that read it.
+    staged = st.df.selectExpr("*", *[f"{_top5_sql(n + '.bids')} AS {_top5_volume_col(n)}" for n in names])
     cols = []
     for n in names:
-        e, q, g = st.score(n)
-        cols += [e.alias(f"E_{n}"), q.alias(f"q_{n}"), g.alias(f"g_{n}")]
-    scored = scored.select(*df.columns, *cols)
-
-    def E(n: str) -> Column:
-        return F.col(f"E_{n}")
-
-    def q(n: str) -> Column:
-        return F.col(f"q_{n}")
-
-    def g(n: str) -> Column:
-        return F.col(f"g_{n}")
-
-    def q2(z: str, zt: str) -> Column:
-        return F.when(q(z), E(z)).otherwise(F.least(E(z), E(zt)))
-
-    def m(y: str, yc: str, yct: str) -> Column:
-        return F.when(q(y) | g(y), E(y)).otherwise(F.greatest(E(y), q2(yc, yct)))
-
-    def qx(x: str, inner: Column) -> Column:
-        return F.when(q(x), E(x)).otherwise(F.least(E(x), inner))
-
-    Q_s = qx("s", m("sT", "sTC", "sTCT"))
-    Q_C = qx("sC", E("sCT"))
-    Q_W = qx("sW", m("sWT", "sWTC", "sWTCT"))
-    Q_WC = qx("sWC", E("sWCT"))
-    Q_CW = qx("sCW", E("sCWT"))
-    risk = F.greatest(F.least(F.greatest(Q_s, Q_C), F.greatest(Q_W, Q_WC)), F.least(Q_C, Q_CW))
-    return scored.select(*df.columns, E("s").alias("book_risk"), q("s").alias("quiet"),
-                         Q_s.alias("settled_risk"), risk.alias("adversarial_risk"))
+        e, q, g = st.score_sql(n)
+        cols += [f"{e} AS E_{n}", f"{q} AS q_{n}", f"{g} AS g_{n}"]
+    scored = staged.selectExpr(*[f"`{c}`" for c in df.columns], *cols)
+
+    def q2(z: str, zt: str) -> str:
+        return f"CASE WHEN q_{z} THEN E_{z} ELSE least(E_{z}, E_{zt}) END"
+
+    def m(y: str, yc: str, yct: str) -> str:
+        return f"CASE WHEN q_{y} OR g_{y} THEN E_{y} ELSE greatest(E_{y}, {q2(yc, yct)}) END"
+
+    def qx(x: str, inner: str) -> str:
+        return f"CASE WHEN q_{x} THEN E_{x} ELSE least(E_{x}, {inner}) END"
+
+    Q = {
+        "s": qx("s", m("sT", "sTC", "sTCT")),
+        "C": qx("sC", "E_sCT"),
+        "W": qx("sW", m("sWT", "sWTC", "sWTCT")),
+        "WC": qx("sWC", "E_sWCT"),
+        "CW": qx("sCW", "E_sCWT"),
+    }
+    staged_q = scored.selectExpr("*", *[f"{e} AS held_{k}" for k, e in Q.items()])
+    risk = "greatest(least(greatest(held_s, held_C), greatest(held_W, held_WC)), least(held_C, held_CW))"
+    return staged_q.selectExpr(*[f"`{c}`" for c in df.columns], "E_s AS book_risk", "q_s AS quiet",
+                               "held_s AS settled_risk", f"{risk} AS adversarial_risk")
 
 
 # ---------------------------------------------------------------- public jobs

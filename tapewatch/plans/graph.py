@@ -24,13 +24,13 @@ class RingInputs:
     @property
     def components(self) -> DataFrame:
         if self._components is None:
-            self._components = g.strong_components(self.edges)
+            self._components = g.strong_components(self.edges).persist()
         return self._components
 
     @property
     def rings(self) -> DataFrame:
         if self._rings is None:
-            self._rings = g.wash_rings(self.components, self.edges)
+            self._rings = g.wash_rings(self.components, self.edges).persist()
         return self._rings
 
 
