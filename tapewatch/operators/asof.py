@@ -49,8 +49,11 @@ def _probe_ranges(valid: DataFrame, probes: DataFrame) -> DataFrame:
                        *[F.lit(None).cast(t).alias(c) for c, t in (("seq", "long"), ("side", "string"), ("pos", "int"))])
     lo = ent.select("symbol", F.col("seq").alias("_k"), F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("idx"),
                     "seq", "side", "pos")
-    w1 = Window.partitionBy("symbol").orderBy("_k", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    first = lo.unionByName(pr).select(*key_cols, "_kind", F.first("idx", ignorenulls=True).over(w1).alias("i_from")) \
+    # Walking keys downward, the last probe seen at or above an entry's key is
+    # the first probe at or after it; a running frame keeps this linear.
+    w1 = Window.partitionBy("symbol").orderBy(F.col("_k").desc(), F.col("_kind").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    first = lo.unionByName(pr).select(*key_cols, "_kind", F.last("idx", ignorenulls=True).over(w1).alias("i_from")) \
         .filter(F.col("_kind") == 0).drop("_kind")
     hi = ent.select("symbol", F.col("end").alias("_k"), F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("idx"),
                     "seq", "side", "pos")
