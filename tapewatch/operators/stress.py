@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.config import DEFAULT, Params
-from tapewatch.functions.numeric import round_half_even, safe_ratio
+from tapewatch.functions.numeric import round_half_even
 from tapewatch.operators.orderbook import risk_score
 
 ORDER = "struct<price:double,volume:bigint,sus:boolean>"
