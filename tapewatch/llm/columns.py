@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -22,3 +22,9 @@ def row_key() -> Column:
     Rows equal in doc_id and text share a key and are treated alike.
     """
     return F.xxhash64("doc_id", "text")
+
+
+def keep_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is among the rows of ``judged`` with a true ``kept``."""
+    wanted = judged.where("kept").select(F.col("row_key").alias("_wanted"))
+    return docs.join(wanted, row_key() == F.col("_wanted"), "left_semi")
