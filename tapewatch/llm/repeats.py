@@ -13,12 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewatch.llm.columns import row_key
 from tapewatch.llm.words import IDENTITY, SPACED, Words, grams, mix, signed, texts, words
-from tapewatch.session import cut_lineage, ship_package
+from tapewatch.session import ship_package
 from tapewatch.tables import table_path
 
 WINDOW = 13
@@ -77,9 +76,9 @@ def scan_anchors(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(own), batch.column(1).take(own), pa.array(signed(keys[chosen])),
                      pa.array((border - found.first[document]).astype(np.int32))],
-                    names=["doc_id", "row_key", "key", "place"])
+                    names=["doc_id", "tag", "key", "place"])
 
-    return docs.mapInArrow(scan, f"doc_id {_kind(docs)}, row_key bigint, key bigint, place int")
+    return docs.mapInArrow(scan, f"doc_id {_kind(docs)}, tag int, key bigint, place int")
 
 
 def scan_windows(docs: DataFrame) -> DataFrame:
@@ -100,17 +99,24 @@ def scan_windows(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(own), batch.column(1).take(own), pa.array(signed(grams(found, WINDOW)[0][windows])),
                      pa.array((windows - found.first[document]).astype(np.int32))],
-                    names=["doc_id", "row_key", "key", "place"])
+                    names=["doc_id", "tag", "key", "place"])
 
-    return docs.mapInArrow(scan, f"doc_id {_kind(docs)}, row_key bigint, key bigint, place int")
+    return docs.mapInArrow(scan, f"doc_id {_kind(docs)}, tag int, key bigint, place int")
 
 
 def _kind(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
+def _tag() -> Column:
+    """Tells texts under a repeated doc_id apart; small, as every border and window carries it."""
+    return F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("int")
+
+
 def _by_row(found: DataFrame) -> DataFrame:
-    return found.groupBy("row_key").agg(F.collect_set("place").alias("places"))
+    """The places of each row, under a key that is never null, so that both joins move the texts alike."""
+    places = found.groupBy("doc_id", "tag").agg(F.collect_set("place").alias("places"))
+    return places.select(F.xxhash64("doc_id", "tag").alias("row"), "places")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -123,18 +129,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     (the words kept, joined by single spaces).
     """
     ship_package(docs.sparkSession)
-    own = docs.select("doc_id", row_key().alias("row_key"), "text")
+    own = docs.select("doc_id", _tag().alias("tag"), "text").withColumn("row", F.xxhash64("doc_id", "tag"))
     same_key = Window.partitionBy("key")
-    shared = (scan_anchors(own.where("doc_id is not null"))
+    shared = (scan_anchors(own.where("doc_id is not null").drop("row"))
               .withColumns({"low": F.min("doc_id").over(same_key), "high": F.max("doc_id").over(same_key)})
-              .where("low < high").select("row_key", "place"))
-    likely = scan_windows(own.join(_by_row(shared), "row_key").select("doc_id", "row_key", "text", "places"))
-    again = _by_row(likely.withColumn("low", F.min("doc_id").over(same_key)).where("low < doc_id").select("row_key", "place"))
+              .where("low < high").select("doc_id", "tag", "place"))
+    likely = scan_windows(own.join(_by_row(shared), "row").select("doc_id", "tag", "text", "places"))
+    again = _by_row(likely.withColumn("low", F.min("doc_id").over(same_key)).where("low < doc_id").select("doc_id", "tag", "place"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, kept = [], [], []
-            for text, places in zip(batch.column(1), batch.column(2), strict=True):
+            for text, places in zip(batch.column(2), batch.column(3), strict=True):
                 found = (text.as_py() or "").encode().split()
                 keep = np.ones(len(found), dtype=bool)
                 if places.is_valid:
@@ -148,7 +154,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 names=["doc_id", "n_words", "n_removed", "text"])
 
-    return (own.join(cut_lineage(again), "row_key", "left").select("doc_id", "text", "places")
+    return (own.join(again, "row", "left").select("doc_id", "tag", "text", "places")
             .mapInArrow(clean, f"doc_id {_kind(docs)}, n_words bigint, n_removed bigint, text string"))
 
 
