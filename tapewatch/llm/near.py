@@ -29,6 +29,7 @@ SKETCH = 32
 SHARED = 18
 #: Lists up to this long are paired in full; members of longer ones are told apart by how they differ from a hub.
 LIST = 40
+#: How often lists of differences that are long themselves are told apart in turn.
 LEVELS = 2
 
 
@@ -72,11 +73,10 @@ def scan_sets(docs: DataFrame, whole: bool = False) -> DataFrame:
 def rarest(values: DataFrame, owner: list[str], length: Column) -> DataFrame:
     """The rarest ``length`` values of each owner, without those that nobody shares.
 
-    ``values`` has value, set_id and central (how near a set is to its group's middle).
+    ``values`` has value and count, the number of its owners.
     """
-    frequency = values.groupBy(*dict.fromkeys([*owner[1:], "value"])).count()
     order = Window.partitionBy(*owner).orderBy("count", "value")
-    return (values.join(frequency, [*owner[1:], "value"]).withColumn("place", F.row_number().over(order))
+    return (values.withColumn("place", F.row_number().over(order))
             .where((F.col("place") <= length) & (F.col("count") > 1)))
 
 
@@ -87,6 +87,7 @@ def sketch_lists(sets: DataFrame) -> DataFrame:
     the rarest values of each that leave fewer than that many over.
     """
     values = sets.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
+    values = values.join(values.groupBy("value").count(), "value")
     needed = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), F.lit(SHARED))
     length = F.least("n_shingles", F.lit(SKETCH)) - needed + 1
     central = F.sum("count").over(Window.partitionBy("set_id"))
@@ -103,7 +104,8 @@ def difference_lists(stars: DataFrame, full: DataFrame) -> DataFrame:
     differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
     apart = (with_both(stars.select(F.col("set_id").alias("a"), F.col("hub").alias("b")), full)
              .select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.size("of_a").alias("n"), differ.alias("differ"))
-             .select("set_id", "hub", "n", (-F.size("differ")).alias("central"), F.explode("differ").alias("value")))
+             .select("set_id", "hub", "n", (-F.size("differ")).alias("central"), F.explode("differ").alias("value"))
+             .withColumn("count", F.count("*").over(Window.partitionBy("hub", "value"))))
     most = (100 - PERCENT) / (100 + PERCENT) * (1 + 100 / PERCENT)
     return rarest(apart, ["set_id", "hub"], F.floor(F.col("n") * most) + 1).select(
         F.xxhash64("hub", "value").alias("list"), "set_id", "central")
@@ -157,14 +159,10 @@ def similar_pairs(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     for _ in range(LEVELS):
         if stars.isEmpty():
             break
-        links = cut_lineage(links.union(confirmed(stars.toDF("a", "b"), full)))
-        roots = connected_components(links).withColumnRenamed("node", "set_id")
-        # A list whose members are connected by now has nothing more to tell.
-        rooted = difference_lists(stars, full).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        open_lists = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        pairs, stars = split_lists(rooted.drop("root").join(open_lists.select("list"), "list", "left_semi"))
+        links = links.union(confirmed(stars.toDF("a", "b"), full))
+        pairs, stars = split_lists(difference_lists(stars, full))
         links = links.union(confirmed(pairs, full))
-    return links
+    return links.union(confirmed(stars.toDF("a", "b"), full))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
