@@ -58,8 +58,8 @@ def _probe_ranges(valid: DataFrame, probes: DataFrame) -> DataFrame:
     hi = ent.select("symbol", F.col("end").alias("_k"), F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("idx"),
                     "seq", "side", "pos")
     pr2 = pr.withColumn("_kind", F.lit(1))
-    w2 = Window.partitionBy("symbol").orderBy("_k", F.col("_kind").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # At equal keys probes sort first, so a probe at exactly ``end`` is excluded.
+    w2 = Window.partitionBy("symbol").orderBy("_k", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At equal keys entries sort first, so a probe at exactly ``end`` is excluded.
     last = hi.unionByName(pr2).select(*key_cols, "_kind", F.last("idx", ignorenulls=True).over(w2).alias("i_to")) \
         .filter(F.col("_kind") == 0).drop("_kind")
     return ent.join(first, key_cols).join(last, key_cols)

@@ -45,11 +45,12 @@ def stress_books(book: DataFrame, counters: DataFrame, suspects: DataFrame | Non
     beyond eight levels past the one that covers ``max_sale`` never matter.
     The suspect itself is always kept.
     """
-    sus = (suspects.select("symbol", "suspect_id") if suspects is not None
-           else book.select("symbol").distinct().withColumn("suspect_id", F.lit(None).cast("long")))
+    sus = (suspects.select("symbol", "suspect_id", "suspect_seq") if suspects is not None
+           else book.select("symbol").distinct().withColumns(
+               {c: F.lit(None).cast("long") for c in ("suspect_id", "suspect_seq")}))
     bids = book.filter(F.col("side") == "BID").join(sus, "symbol", "left")
     wq = Window.partitionBy("symbol").orderBy(F.col("price").desc(), "seq", "order_id")
-    is_sus = F.coalesce(F.col("order_id") == F.col("suspect_id"), F.lit(False))
+    is_sus = F.coalesce(F.col("seq") == F.col("suspect_seq"), F.lit(False))
     ranked = bids.select(
         "symbol", "price", "volume", "seq", "order_id", is_sus.alias("sus"),
         F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.col("price").desc())).alias("lvl"),
