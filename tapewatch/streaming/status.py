@@ -39,13 +39,17 @@ def run_status_board(spark: SparkSession, source: str, out: str, files_per_trigg
         "component", "status", "ts", "details", "report_id", "reports_seen")
 
 
-def traffic_stream(messages: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Per-minute message, depth-update and byte counts over a message stream."""
+def traffic_stream(messages: DataFrame) -> DataFrame:
+    """Per-minute message, depth-update and byte counts over a message stream.
+
+    The state is one row per minute, so it has no watermark: however late a
+    message comes, its minute counts it.
+    """
     from tapewatch.sources.feed import classify_messages
 
     kinds = classify_messages(messages.select("symbol", "seq", "recv_ms", "data")).withColumn(
         "_t", F.timestamp_millis("recv_ms"))
-    agg = kinds.withWatermark("_t", watermark).groupBy(F.window("_t", "1 minute")).agg(
+    agg = kinds.groupBy(F.window("_t", "1 minute")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("kind").isNotNull()).alias("depth_updates"),
         F.sum(F.octet_length("data")).cast("long").alias("bytes_in"))
     return agg.select(

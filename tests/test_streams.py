@@ -2,11 +2,13 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapewatch.operators import replay as rp
+from tapewatch.operators.folds import _Levels
 from tapewatch.sources import feed
-from tapewatch.streaming import books, capture
+from tapewatch.streaming import books, capture, status
 from tapewatch.tables import load
 
 from helpers import canon
@@ -53,8 +55,41 @@ def test_capture_and_books_equal_batch(spark, data_root, scratch_dir):
         assert g["bid_total"] == r["bid_total"] and g["ask_total"] == r["ask_total"]
         assert g["bid_levels"] == r["bid_levels"] and g["events_late"] == 0
 
-    # Smaller batches: late events are counted instead of applied, nothing is lost.
+    # One file a trigger: only events captured after a later one of their symbol are late.
     multi = books.run_book_stream(spark, f"{out}/events", f"{out}/multi", 1).collect()
+    batches = Window.partitionBy("symbol").orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+    overtaken = (spark.read.parquet(f"{out}/events").withColumn("before", F.max("seq").over(batches))
+                 .where("seq <= before").groupBy("symbol").count().collect())
+    assert {r["symbol"]: r["events_late"] for r in multi if r["events_late"]} == {r["symbol"]: r["count"] for r in overtaken}
     counts = {r["symbol"]: r["n"] for r in expected.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).collect()}
     for r in multi:
         assert r["events_applied"] + r["events_late"] == counts[r["symbol"]]
+
+
+def test_books_of_one_capture_apply_every_event(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "one_capture")
+    source = os.path.join(data_root, "sf0.01", "feed_messages.parquet")
+    capture.capture_feed(spark, source, out)
+    got = books.run_book_stream(spark, f"{out}/events", out).collect()
+    assert sum(r["events_late"] for r in got) == 0
+    assert sum(r["events_applied"] for r in got) == spark.read.parquet(f"{out}/events").count()
+
+
+def test_queue_reaches_as_deep_as_the_largest_sale():
+    bids, asks = _Levels(True), _Levels(False)
+    for i in range(100):
+        bids.set(100.0 - i, 100)
+    # The suspect, the levels that cover the sale, and eight more.
+    assert len(books._queues(bids, asks, 2000)[0]) == 1 + 20 + 8
+    assert len(books._queues(bids, asks, 5000)[0]) == 1 + 50 + 8
+    assert len(books._queues(bids, asks, None)[0]) == 100
+
+
+def test_traffic_counts_messages_hours_late(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "late_feed")
+    for i, minute in enumerate([0, 300, 0]):
+        spark.createDataFrame([(i, "AUSDT", i, minute * 60_000, "{}")],
+                              "msg_id long, symbol string, seq long, recv_ms long, data string"
+                              ).coalesce(1).write.mode("append").parquet(source)
+    got = status.run_traffic_stream(spark, source, os.path.join(scratch_dir, "late_out")).collect()
+    assert {r["minute_ms"]: r["messages"] for r in got} == {0: 2, 300 * 60_000: 1}
