@@ -148,7 +148,7 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     flush_symbol(state)
                 state = {"symbol": sym, "bids": _Side(True), "asks": _Side(False), "resting": {}, "open": {},
                          "n": [0, 0, 0], "anon": 0}
-            oid = None if oid is None or pd.isna(oid) else int(oid)
+            aid, oid = (None if pd.isna(x) else int(x) for x in (aid, oid))
             if action == "ADD":
                 key = oid if oid is not None else ("anon", aid)
                 if not _valid_add(side, price, volume) or (oid is not None and oid in state["resting"]):
@@ -188,12 +188,12 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if side in ("BID", "ASK") and volume is not None and not pd.isna(volume) and volume > 0:
                     take(state, state["asks"] if side == "BID" else state["bids"], None, int(volume))
         if len(out) >= 50000:
-            yield pd.DataFrame(out, columns=_ORDER_COLS)
+            yield pd.DataFrame(out, columns=_ORDER_COLS, dtype=object)
             out = []
     if state is not None:
         flush_symbol(state)
     if out:
-        yield pd.DataFrame(out, columns=_ORDER_COLS)
+        yield pd.DataFrame(out, columns=_ORDER_COLS, dtype=object)
 
 
 DEPTH_FOLD_SCHEMA = (

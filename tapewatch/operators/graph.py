@@ -61,7 +61,7 @@ class _Steps:
         self.held.clear()
 
 
-def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: int = 256) -> DataFrame:
+def distributed_components(edges: DataFrame) -> DataFrame:
     """Label every account with its strongly connected component.
 
     The label is the smallest account name in the component. Each round
@@ -71,8 +71,8 @@ def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: in
     that reaches it; (3) walks backward from each label's own account within
     its colour: what it reaches is exactly that account's component. Found
     components leave the graph and the next round starts. Every step works on
-    the frontier of changed rows; the iteration raises at its caps instead of
-    returning a partial answer.
+    the frontier of changed rows. Labels only fall and every round removes at
+    least one component, so the iteration ends for paths and rings of any length.
     """
     steps = _Steps()
     links = edges.select("symbol", F.col("buyer").alias("src"), F.col("seller").alias("dst")).distinct()
@@ -84,9 +84,7 @@ def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: in
     arcs, _ = steps.settle(links.filter(F.col("src") != F.col("dst")))
     active, n_active = steps.settle(vertices)
     done = []
-    for _ in range(max_rounds):
-        if n_active == 0:
-            break
+    while n_active:
         # (1) trim sources and sinks of the remaining graph.
         outdeg = arcs.select("symbol", F.col("src").alias("v")).distinct().withColumn("_o", F.lit(True))
         indeg = arcs.select("symbol", F.col("dst").alias("v")).distinct().withColumn("_i", F.lit(True))
@@ -105,7 +103,7 @@ def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: in
         # (2) forward colouring: colour = smallest account reaching v.
         colour = active.select("symbol", "v", F.col("v").alias("c"))
         frontier = colour
-        for _ in range(max_steps):
+        while True:
             pushed = (
                 arcs.join(frontier.select("symbol", F.col("v").alias("src"), F.col("c").alias("_c")), ["symbol", "src"])
                 .groupBy("symbol", F.col("dst").alias("v")).agg(F.min("_c").alias("_c"))
@@ -120,8 +118,6 @@ def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: in
             colour = merged.select("symbol", "v", "c")
             if n_changed == 0:
                 break
-        else:
-            raise RuntimeError("strong_components: forward colouring did not converge")
         # (3) backward reach from each colour's own account, inside the colour.
         coloured_arcs, _ = steps.settle(
             arcs.join(colour.select("symbol", F.col("v").alias("src"), F.col("c").alias("cs")), ["symbol", "src"])
@@ -131,7 +127,7 @@ def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: in
         )
         reached, _ = steps.settle(colour.filter(F.col("v") == F.col("c")))
         frontier = reached
-        for _ in range(max_steps):
+        while True:
             step, n_new = steps.settle(
                 coloured_arcs.join(frontier.select("symbol", F.col("v").alias("dst"), "c"), ["symbol", "dst", "c"])
                 .select("symbol", F.col("src").alias("v"), "c").distinct()
@@ -141,17 +137,12 @@ def distributed_components(edges: DataFrame, max_rounds: int = 64, max_steps: in
                 break
             reached, _ = steps.settle(reached.unionByName(step))
             frontier = step
-        else:
-            raise RuntimeError("strong_components: backward reach did not converge")
         done.append(cut_lineage(reached))
         active, n_active = steps.settle(active.join(reached, ["symbol", "v"], "left_anti"))
         arcs, _ = steps.settle(
             arcs.join(reached.select("symbol", F.col("v").alias("src")), ["symbol", "src"], "left_anti")
             .join(reached.select("symbol", F.col("v").alias("dst")), ["symbol", "dst"], "left_anti")
         )
-    else:
-        if n_active:
-            raise RuntimeError("strong_components: too many rounds")
     labels = done[0]
     for part in done[1:]:
         labels = labels.unionByName(part)

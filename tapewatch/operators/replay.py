@@ -18,8 +18,11 @@ class OrderReplay:
     """
 
     def __init__(self, actions: DataFrame):
-        rows = actions.select("symbol", "seq", "action_id", "action", "order_id", "side", "price", "volume", "account")
-        self.raw = folds.sorted_fold(rows, ["symbol"], ["seq", "action_id"], folds.match_orders,
+        # Ids travel as text: pandas would turn a nullable integer column into floats and round large ids.
+        ids = [F.col(c).cast("string").alias(c) for c in ("action_id", "order_id")]
+        rows = actions.select("symbol", "seq", F.col("action_id").alias("_arrival"), *ids, "action", "side", "price",
+                              "volume", "account")
+        self.raw = folds.sorted_fold(rows, ["symbol"], ["seq", "_arrival"], folds.match_orders,
                                      folds.ORDER_FOLD_SCHEMA)
         self.symbols = actions.select("symbol").distinct()
 
