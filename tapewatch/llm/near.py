@@ -8,7 +8,7 @@ confirmed on the full sets. Documents with equal sets are one node throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,10 @@ PERCENT = 85
 SKETCH = 32
 #: Sketch values that documents this similar share, but for about one pair in 100,000.
 SHARED = 18
-#: Lists up to this long are paired in full; members of longer ones are told apart by how they differ from a hub.
-LIST = 40
+#: Lists with up to this many pairs a member are paired in full; members of others are told apart by how they differ from a hub.
+PAIRS = 20
 #: How often lists of differences that are long themselves are told apart in turn.
-LEVELS = 2
+LEVELS = 3
 
 
 def shingle_sets(found: Words) -> Iterator[np.ndarray]:
@@ -81,7 +81,7 @@ def rarest(values: DataFrame, owner: list[str], length: Column) -> DataFrame:
 
 
 def sketch_lists(sets: DataFrame) -> DataFrame:
-    """Inverted lists (list, set_id, central) of the rarest sketch values.
+    """Inverted lists (list, set_id, central, own) of the rarest sketch values.
 
     Similar sketches share at least ``SHARED`` values, so they also share one among
     the rarest values of each that leave fewer than that many over.
@@ -91,36 +91,72 @@ def sketch_lists(sets: DataFrame) -> DataFrame:
     needed = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), F.lit(SHARED))
     length = F.least("n_shingles", F.lit(SKETCH)) - needed + 1
     central = F.sum("count").over(Window.partitionBy("set_id"))
-    return rarest(values, ["set_id"], length).select(F.col("value").alias("list"), "set_id", central.alias("central"))
+    return rarest(values, ["set_id"], length).select(
+        F.col("value").alias("list"), "set_id", central.alias("central"),
+        F.struct(F.col("n_shingles").alias("n"), F.lit(False).alias("linked")).alias("own"))
 
 
-def difference_lists(stars: DataFrame, full: DataFrame) -> DataFrame:
+def sizes_fit(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return 100 * F.least(a["n"], b["n"]) >= PERCENT * F.greatest(a["n"], b["n"])
+
+
+def difference_lists(stars: DataFrame, full: DataFrame, links: DataFrame) -> DataFrame:
     """Inverted lists, for each hub, of what its list's members have and it lacks, or the reverse.
 
+    Members that ``links`` connect to their hub are marked as linked.
+
     Two similar sets of which one is not similar to their hub differ from the hub
     in a common value. As they differ from each other in few values, one of the
     rarest differences of each is enough to find them.
     """
+    roots = connected_components(links)
+    for side in ("set_id", "hub"):
+        stars = (stars.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_of_{side}")), side, "left")
+                 .withColumn(f"root_of_{side}", F.coalesce(f"root_of_{side}", side)))
+    linked = F.col("root_of_set_id") == F.col("root_of_hub")
     differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
-    apart = (with_both(stars.select(F.col("set_id").alias("a"), F.col("hub").alias("b")), full)
-             .select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.size("of_a").alias("n"), differ.alias("differ"))
-             .select("set_id", "hub", "n", (-F.size("differ")).alias("central"), F.explode("differ").alias("value"))
+    apart = (with_both(stars.select(F.col("set_id").alias("a"), F.col("hub").alias("b"), linked.alias("linked")), full)
+             .select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.size("of_a").alias("n"),
+                     "linked", differ.alias("differ"))
+             .select("set_id", "hub", "n", "linked", F.size("differ").alias("apart"), F.explode("differ").alias("value"))
              .withColumn("count", F.count("*").over(Window.partitionBy("hub", "value"))))
     most = (100 - PERCENT) / (100 + PERCENT) * (1 + 100 / PERCENT)
     return rarest(apart, ["set_id", "hub"], F.floor(F.col("n") * most) + 1).select(
-        F.xxhash64("hub", "value").alias("list"), "set_id", "central")
+        F.xxhash64("hub", "value").alias("list"), "set_id", (-F.col("apart")).alias("central"),
+        F.struct("n", "linked", "apart", (F.col("apart") - F.col("place") + 1).alias("left")).alias("own"))
 
 
-def split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of all members of short lists; members and hub of the long ones."""
+def differences_fit(a: Column, b: Column) -> Column:
+    """Whether the differences from this list's on suffice for two similar sets.
+
+    What two sets differ in is what only one of them differs from the hub in, so
+    their sizes tell how many differences similar sets have in common.
+    """
+    only_one = a["apart"] + b["apart"] - 2 * F.least(a["left"], b["left"])
+    return (100 + PERCENT) * only_one <= (100 - PERCENT) * (a["n"] + b["n"])
+
+
+def split_lists(lists: DataFrame, fit: Callable[[Column, Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that ``fit``, from lists with few open pairs a member; members and hub of the other lists.
+
+    Members marked as linked are connected already, so a pair is open if one of its sides is not.
+    """
     lists = cut_lineage(lists)
-    sized = lists.groupBy("list").agg(
-        F.count("*").alias("members"), F.max(F.struct("central", "set_id"))["set_id"].alias("hub")).where("members > 1")
+    sized = (lists.groupBy("list").agg(
+        F.count("*").alias("members"), F.count_if(~F.col("own.linked")).alias("open"),
+        F.max(F.struct("central", "set_id"))["set_id"].alias("hub"))
+        .withColumn("pairs", F.expr("open - open * (open + 1) / 2 / members")).where("pairs > 0"))
     listed = lists.join(sized, "list")
-    short = listed.where(F.col("members") <= LIST).select("list", "set_id")
-    pairs = short.withColumnRenamed("set_id", "a").join(short.withColumnRenamed("set_id", "b"), "list").where("a < b")
-    stars = listed.where((F.col("members") > LIST) & (F.col("set_id") != F.col("hub"))).select("set_id", "hub")
-    return pairs.select("a", "b").distinct(), cut_lineage(stars.distinct())
+    few = listed.where(F.col("pairs") <= PAIRS)
+    a, b = (few.select(F.col("list").alias(f"list_{x}"), F.col("set_id").alias(x), F.col("own").alias(f"own_{x}"))
+            for x in ("a", "b"))
+    pairs = a.where("not own_a.linked").join(
+        b, (F.col("list_a") == F.col("list_b")) & (F.col("own_b.linked") | (F.col("a") < F.col("b")))
+        & fit(F.col("own_a"), F.col("own_b")))
+    stars = listed.where((F.col("pairs") > PAIRS) & (F.col("set_id") != F.col("hub"))).select("set_id", "hub")
+    return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+            cut_lineage(stars.distinct()))
 
 
 def with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,20 +184,20 @@ def similar_pairs(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     sets = cut_lineage(scanned.where("n_shingles > 0").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")))
     margin = 450 * (PERCENT / 100 * (1 - PERCENT / 100) / SKETCH) ** 0.5
-    pairs, stars = split_lists(sketch_lists(sets))
+    pairs, stars = split_lists(sketch_lists(sets), sizes_fit)
     pairs = cut_lineage(with_both(pairs, sets).where(estimated_percent() >= PERCENT - margin).select("a", "b"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(
         stars.select(F.explode(F.array("set_id", "hub")))).distinct()
     chosen = docs.select(row_key().alias("row_key"), "text").join(
         sets.join(wanted, "set_id", "left_semi").select("row_key"), "row_key", "left_semi")
     full = cut_lineage(scan_sets(chosen, whole=True).dropDuplicates(["set_id"]))
-    links = confirmed(pairs, full)
+    links = cut_lineage(confirmed(pairs, full))
     for _ in range(LEVELS):
         if stars.isEmpty():
             break
-        links = links.union(confirmed(stars.toDF("a", "b"), full))
-        pairs, stars = split_lists(difference_lists(stars, full))
-        links = links.union(confirmed(pairs, full))
+        links = cut_lineage(links.union(confirmed(stars.toDF("a", "b"), full)))
+        pairs, stars = split_lists(difference_lists(stars, full, links), differences_fit)
+        links = cut_lineage(links.union(confirmed(pairs, full)))
     return links.union(confirmed(stars.toDF("a", "b"), full))
 
 
