@@ -101,28 +101,42 @@ def sizes_fit(a: Column, b: Column) -> Column:
     return 100 * F.least(a["n"], b["n"]) >= PERCENT * F.greatest(a["n"], b["n"])
 
 
-def difference_lists(stars: DataFrame, full: DataFrame, links: DataFrame) -> DataFrame:
-    """Inverted lists, for each hub, of what its list's members have and it lacks, or the reverse.
+def one_hub(stars: DataFrame) -> DataFrame:
+    """Members and hub, with one hub for all lists that have members in common: the most frequent one."""
+    roots = cut_lineage(connected_components(stars.toDF("a", "b")))
+    rooted = (stars.join(roots.withColumnRenamed("node", "hub"), "hub", "left")
+              .withColumn("root", F.coalesce("root", "hub")))
+    hubs = rooted.groupBy("root", "hub").count().groupBy("root").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    members = roots.union(roots.select("root", "root").distinct()).toDF("set_id", "root")
+    return cut_lineage(members.join(hubs, "root").where("set_id <> hub").select("set_id", "hub"))
 
-    Members that ``links`` connect to their hub are marked as linked.
+
+def compare_with_hub(stars: DataFrame, full: DataFrame) -> DataFrame:
+    """Sizes of each member and its hub, and what only one of both has."""
+    both = with_both(stars.select(F.col("set_id").alias("a"), F.col("hub").alias("b")), full)
+    return cut_lineage(both.select(
+        F.col("a").alias("set_id"), F.col("b").alias("hub"), F.size("of_a").alias("n"), F.size("of_b").alias("n_hub"),
+        F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("differ"))
+        .withColumn("apart", F.size("differ")))
+
+
+def difference_lists(compared: DataFrame, links: DataFrame) -> DataFrame:
+    """Inverted lists, for each hub, of what its members have and it lacks, or the reverse.
 
     Two similar sets of which one is not similar to their hub differ from the hub
     in a common value. As they differ from each other in few values, one of the
-    rarest differences of each is enough to find them.
+    rarest differences of each is enough to find them. Members that ``links``
+    connect to their hub are marked as linked.
     """
     roots = connected_components(links)
     for side in ("set_id", "hub"):
-        stars = (stars.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_of_{side}")), side, "left")
-                 .withColumn(f"root_of_{side}", F.coalesce(f"root_of_{side}", side)))
-    linked = F.col("root_of_set_id") == F.col("root_of_hub")
-    differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
-    apart = (with_both(stars.select(F.col("set_id").alias("a"), F.col("hub").alias("b"), linked.alias("linked")), full)
-             .select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.size("of_a").alias("n"),
-                     "linked", differ.alias("differ"))
-             .select("set_id", "hub", "n", "linked", F.size("differ").alias("apart"), F.explode("differ").alias("value"))
-             .withColumn("count", F.count("*").over(Window.partitionBy("hub", "value"))))
+        compared = (compared.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_of_{side}")), side, "left")
+                    .withColumn(f"root_of_{side}", F.coalesce(f"root_of_{side}", side)))
+    linked = (F.col("root_of_set_id") == F.col("root_of_hub")).alias("linked")
+    values = (compared.select("set_id", "hub", "n", "apart", linked, F.explode("differ").alias("value"))
+              .withColumn("count", F.count("*").over(Window.partitionBy("hub", "value"))))
     most = (100 - PERCENT) / (100 + PERCENT) * (1 + 100 / PERCENT)
-    return rarest(apart, ["set_id", "hub"], F.floor(F.col("n") * most) + 1).select(
+    return rarest(values, ["set_id", "hub"], F.floor(F.col("n") * most) + 1).select(
         F.xxhash64("hub", "value").alias("list"), "set_id", (-F.col("apart")).alias("central"),
         F.struct("n", "linked", "apart", (F.col("apart") - F.col("place") + 1).alias("left")).alias("own"))
 
@@ -192,11 +206,15 @@ def similar_pairs(docs: DataFrame, scanned: DataFrame) -> DataFrame:
         sets.join(wanted, "set_id", "left_semi").select("row_key"), "row_key", "left_semi")
     full = cut_lineage(scan_sets(chosen, whole=True).dropDuplicates(["set_id"]))
     links = cut_lineage(confirmed(pairs, full))
+    if not stars.isEmpty():
+        stars = one_hub(stars)
     for _ in range(LEVELS):
         if stars.isEmpty():
             break
-        links = cut_lineage(links.union(confirmed(stars.toDF("a", "b"), full)))
-        pairs, stars = split_lists(difference_lists(stars, full, links), differences_fit)
+        compared = compare_with_hub(stars, full)
+        similar = (100 + PERCENT) * F.col("apart") <= (100 - PERCENT) * (F.col("n") + F.col("n_hub"))
+        links = cut_lineage(links.union(compared.where(similar).select("set_id", "hub")))
+        pairs, stars = split_lists(difference_lists(compared, links), differences_fit)
         links = cut_lineage(links.union(confirmed(pairs, full)))
     return links.union(confirmed(stars.toDF("a", "b"), full))
 
