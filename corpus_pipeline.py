@@ -17,6 +17,9 @@ from tapewatch.llm.quality import judge_quality
 from tapewatch.session import new_output_dir
 from tapewatch.tables import table_path
 
+#: Training data keeps one of the documents that share this percentage of their shingles.
+NEAR_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -30,7 +33,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return keep_rows(docs, group_near_duplicates(docs))
+    return keep_rows(docs, group_near_duplicates(docs, NEAR_PERCENT))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

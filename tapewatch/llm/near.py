@@ -9,6 +9,7 @@ confirmed on the full sets. Documents with equal sets are one node throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,9 @@ from tapewatch.session import cut_lineage, ship_package
 from tapewatch.tables import table_path
 
 SHINGLE = 5
-#: Percent of the union that two documents must share.
+#: Percent of the union that two documents must share, unless the caller sets another bound.
 PERCENT = 85
 SKETCH = 32
-#: Sketch values that documents this similar share, but for about one pair in 100,000.
-SHARED = 18
 #: Lists with up to this many pairs a member are paired in full; members of others are told apart by how they differ from a hub.
 PAIRS = 20
 #: How often lists of differences that are long themselves are told apart in turn.
@@ -80,15 +79,25 @@ def rarest(values: DataFrame, owner: list[str], length: Column) -> DataFrame:
             .where((F.col("place") <= length) & (F.col("count") > 1)))
 
 
-def sketch_lists(sets: DataFrame) -> DataFrame:
+def shared_values(percent: int) -> int:
+    """Sketch values that sets this similar share, but for at most two pairs in 100,000."""
+    p, missed = percent / 100, 0.0
+    for shared in range(SKETCH + 1):
+        missed += comb(SKETCH, shared) * p**shared * (1 - p) ** (SKETCH - shared)
+        if missed > 2e-5:
+            return max(shared, 1)
+    return SKETCH
+
+
+def sketch_lists(sets: DataFrame, percent: int) -> DataFrame:
     """Inverted lists (list, set_id, central, own) of the rarest sketch values.
 
-    Similar sketches share at least ``SHARED`` values, so they also share one among
-    the rarest values of each that leave fewer than that many over.
+    Similar sketches share at least ``shared_values`` values, so they also share one
+    among the rarest values of each that leave fewer than that many over.
     """
     values = sets.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     values = values.join(values.groupBy("value").count(), "value")
-    needed = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), F.lit(SHARED))
+    needed = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(shared_values(percent)))
     length = F.least("n_shingles", F.lit(SKETCH)) - needed + 1
     central = F.sum("count").over(Window.partitionBy("set_id"))
     return rarest(values, ["set_id"], length).select(
@@ -96,9 +105,9 @@ def sketch_lists(sets: DataFrame) -> DataFrame:
         F.struct(F.col("n_shingles").alias("n"), F.lit(False).alias("linked")).alias("own"))
 
 
-def sizes_fit(a: Column, b: Column) -> Column:
+def sizes_fit(a: Column, b: Column, percent: int) -> Column:
     """Whether sets of these sizes can be similar."""
-    return 100 * F.least(a["n"], b["n"]) >= PERCENT * F.greatest(a["n"], b["n"])
+    return 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
 
 
 def one_hub(stars: DataFrame) -> DataFrame:
@@ -120,7 +129,7 @@ def compare_with_hub(stars: DataFrame, full: DataFrame) -> DataFrame:
         .withColumn("apart", F.size("differ")))
 
 
-def difference_lists(compared: DataFrame, links: DataFrame) -> DataFrame:
+def difference_lists(compared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Inverted lists, for each hub, of what its members have and it lacks, or the reverse.
 
     Two similar sets of which one is not similar to their hub differ from the hub
@@ -135,23 +144,23 @@ def difference_lists(compared: DataFrame, links: DataFrame) -> DataFrame:
     linked = (F.col("root_of_set_id") == F.col("root_of_hub")).alias("linked")
     values = (compared.select("set_id", "hub", "n", "apart", linked, F.explode("differ").alias("value"))
               .withColumn("count", F.count("*").over(Window.partitionBy("hub", "value"))))
-    most = (100 - PERCENT) / (100 + PERCENT) * (1 + 100 / PERCENT)
+    most = (100 - percent) / (100 + percent) * (1 + 100 / percent)
     return rarest(values, ["set_id", "hub"], F.floor(F.col("n") * most) + 1).select(
         F.xxhash64("hub", "value").alias("list"), "set_id", (-F.col("apart")).alias("central"),
         F.struct("n", "linked", "apart", (F.col("apart") - F.col("place") + 1).alias("left")).alias("own"))
 
 
-def differences_fit(a: Column, b: Column) -> Column:
+def differences_fit(a: Column, b: Column, percent: int) -> Column:
     """Whether the differences from this list's on suffice for two similar sets.
 
     What two sets differ in is what only one of them differs from the hub in, so
     their sizes tell how many differences similar sets have in common.
     """
     only_one = a["apart"] + b["apart"] - 2 * F.least(a["left"], b["left"])
-    return (100 + PERCENT) * only_one <= (100 - PERCENT) * (a["n"] + b["n"])
+    return (100 + percent) * only_one <= (100 - percent) * (a["n"] + b["n"])
 
 
-def split_lists(lists: DataFrame, fit: Callable[[Column, Column], Column]) -> tuple[DataFrame, DataFrame]:
+def split_lists(lists: DataFrame, fit: Callable[[Column, Column, int], Column], percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) that ``fit``, from lists with few open pairs a member; members and hub of the other lists.
 
     Members marked as linked are connected already, so a pair is open if one of its sides is not.
@@ -167,7 +176,7 @@ def split_lists(lists: DataFrame, fit: Callable[[Column, Column], Column]) -> tu
             for x in ("a", "b"))
     pairs = a.where("not own_a.linked").join(
         b, (F.col("list_a") == F.col("list_b")) & (F.col("own_b.linked") | (F.col("a") < F.col("b")))
-        & fit(F.col("own_a"), F.col("own_b")))
+        & fit(F.col("own_a"), F.col("own_b"), percent))
     stars = listed.where((F.col("pairs") > PAIRS) & (F.col("set_id") != F.col("hub"))).select("set_id", "hub")
     return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
             cut_lineage(stars.distinct()))
@@ -186,41 +195,41 @@ def estimated_percent() -> Column:
     return 100 * F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), union)) / F.size(union)
 
 
-def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (with_both(pairs, full)
-            .where(100 * shared >= PERCENT * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
+            .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
-def similar_pairs(docs: DataFrame, scanned: DataFrame) -> DataFrame:
+def similar_pairs(docs: DataFrame, scanned: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between different shingle sets, enough to connect all that are similar."""
     sets = cut_lineage(scanned.where("n_shingles > 0").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")))
-    margin = 450 * (PERCENT / 100 * (1 - PERCENT / 100) / SKETCH) ** 0.5
-    pairs, stars = split_lists(sketch_lists(sets), sizes_fit)
-    pairs = cut_lineage(with_both(pairs, sets).where(estimated_percent() >= PERCENT - margin).select("a", "b"))
+    margin = 450 * (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5
+    pairs, stars = split_lists(sketch_lists(sets, percent), sizes_fit, percent)
+    pairs = cut_lineage(with_both(pairs, sets).where(estimated_percent() >= percent - margin).select("a", "b"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(
         stars.select(F.explode(F.array("set_id", "hub")))).distinct()
     chosen = docs.select(row_key().alias("row_key"), "text").join(
         sets.join(wanted, "set_id", "left_semi").select("row_key"), "row_key", "left_semi")
     full = cut_lineage(scan_sets(chosen, whole=True).dropDuplicates(["set_id"]))
-    links = cut_lineage(confirmed(pairs, full))
+    links = cut_lineage(confirmed(pairs, full, percent))
     if not stars.isEmpty():
         stars = one_hub(stars)
     for _ in range(LEVELS):
         if stars.isEmpty():
             break
         compared = compare_with_hub(stars, full)
-        similar = (100 + PERCENT) * F.col("apart") <= (100 - PERCENT) * (F.col("n") + F.col("n_hub"))
+        similar = (100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n") + F.col("n_hub"))
         links = cut_lineage(links.union(compared.where(similar).select("set_id", "hub")))
-        pairs, stars = split_lists(difference_lists(compared, links), differences_fit)
-        links = cut_lineage(links.union(confirmed(pairs, full)))
-    return links.union(confirmed(stars.toDF("a", "b"), full))
+        pairs, stars = split_lists(difference_lists(compared, links, percent), differences_fit, percent)
+        links = cut_lineage(links.union(confirmed(pairs, full, percent)))
+    return links.union(confirmed(stars.toDF("a", "b"), full, percent))
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose word 5-shingle sets overlap by 85 percent of their union or more.
+def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Group documents whose word 5-shingle sets overlap by ``percent`` of their union or more.
 
     ``docs`` needs doc_id and text. Words are split at white space, A-Z in lower
     case. Texts under five words are one shingle; null and empty texts have none and
@@ -229,7 +238,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     text are treated alike; without any doc_id in a group all its rows are kept.
     """
     scanned = cut_lineage(scan_sets(docs.select("doc_id", row_key().alias("row_key"), "text")))
-    roots = connected_components(similar_pairs(docs, scanned)).withColumnRenamed("node", "set_id")
+    roots = connected_components(similar_pairs(docs, scanned, percent)).withColumnRenamed("node", "set_id")
     smallest = (scanned.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
                 .join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
     groups = smallest.groupBy("root").agg(F.min("smallest").alias("component_id"))
@@ -241,5 +250,5 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def run_group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's near-duplicate group."""
-    return group_near_duplicates(spark.read.parquet(table_path(data_dir, "documents"))).drop("row_key")
+    """Every document's near-duplicate group, at 85 percent."""
+    return group_near_duplicates(spark.read.parquet(table_path(data_dir, "documents")), percent=85).drop("row_key")

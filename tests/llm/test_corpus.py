@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapewatch.llm import chat, html, leaks, licenses, lines, near, packing, quality, repeats, urls
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint, row_key string, kept string"
@@ -131,6 +132,16 @@ def test_near_duplicates(docs, none):
     assert near.group_near_duplicates(none).count() == 0
 
 
+def test_training_data_keeps_one_of_copies_that_share_four_fifths(spark):
+    base = prose(5, 204).split()
+    edited = [f"changed{k}" if k % 50 == 20 else word for k, word in enumerate(base)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited)), (3, prose(6, 90))], "doc_id int, text string")
+    one, two = ({tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (base, edited))
+    assert 0.8 <= len(one & two) / len(one | two) < 0.85
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()} == {1, 3}
+    assert near.group_near_duplicates(rows).where("kept").count() == 3
+
+
 def test_long_lists_of_copies_stay_whole(spark):
     base = prose(9, 200).split()
     rows = [(k, " ".join(base[:k % 190] + [f"w{k}"] + base[k % 190 + 1:])) for k in range(90)]
