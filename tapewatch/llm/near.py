@@ -9,7 +9,7 @@ confirmed on the full sets. Documents with equal sets are one node throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import comb
+from math import comb, inf
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ PERCENT = 85
 SKETCH = 32
 #: Lists with up to this many pairs a member are paired in full; members of others are told apart by how they differ from a hub.
 PAIRS = 20
-#: How often lists of differences that are long themselves are told apart in turn.
-LEVELS = 3
+#: Members of a list that one task compares with as many others on their full sets.
+BLOCK = 100
 
 
 def shingle_sets(found: Words) -> Iterator[np.ndarray]:
@@ -202,6 +202,49 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
+def compare_blocks(stars: DataFrame, links: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of each hub, itself included, that ``links`` does not connect yet.
+
+    Members outside a hub's largest connected group are compared with all others on
+    their full sets, block by block, so that many tasks share a long list.
+    """
+    ship_package(full.sparkSession)
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    members = cut_lineage(stars.union(stars.select("hub", "hub")).distinct().join(roots, "set_id", "left")
+                          .withColumn("root", F.coalesce("root", "set_id")))
+    groups = (members.groupBy("hub", "root").count().groupBy("hub")
+              .agg(F.sum("count").alias("members"), F.max(F.struct("count", "root")).alias("largest"))
+              .withColumn("open", F.col("members") - F.col("largest.count")).where("open > 0")
+              .select("hub", F.col("largest.root").alias("largest"), F.ceil(F.col("open") / BLOCK).alias("rows"),
+                      F.ceil(F.col("members") / BLOCK).alias("columns")))
+    placed = (members.join(groups, "hub").withColumn("open", F.col("root") != F.col("largest"))
+              .withColumn("salt", F.xxhash64("set_id")))
+    row, column = F.pmod("salt", "rows"), F.pmod("salt", "columns")
+    own = ["hub", "set_id", "root", "open"]
+    left = placed.where("open").select(*own, F.lit(True).alias("left"), row.alias("row"),
+                                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
+    right = placed.select(*own, F.lit(False).alias("left"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), column.alias("column"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, roots, opened, first = (block[c].to_numpy() for c in ("set_id", "root", "open", "left"))
+        sets = [np.asarray(x.values) for x in block["sketch"].combine_chunks()]
+        sizes, roots, found = np.array([len(x) for x in sets]), roots.copy(), []
+        for a in np.flatnonzero(first):
+            fits = 100 * np.minimum(sizes, sizes[a]) >= percent * np.maximum(sizes, sizes[a])
+            for b in np.flatnonzero(~first & fits & (~opened | (ids > ids[a]))):
+                if roots[a] != roots[b]:
+                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
+                        found.append((ids[a], ids[b]))
+                        roots[roots == roots[b]] = roots[a]
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return (left.union(right).join(full.select("set_id", "sketch"), "set_id")
+            .groupBy("hub", "row", "column").applyInArrow(compare, "a bigint, b bigint"))
+
+
 def similar_pairs(docs: DataFrame, scanned: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between different shingle sets, enough to connect all that are similar."""
     sets = cut_lineage(scanned.where("n_shingles > 0").groupBy("set_id").agg(
@@ -217,15 +260,17 @@ def similar_pairs(docs: DataFrame, scanned: DataFrame, percent: int) -> DataFram
     links = cut_lineage(confirmed(pairs, full, percent))
     if not stars.isEmpty():
         stars = one_hub(stars)
-    for _ in range(LEVELS):
-        if stars.isEmpty():
-            break
+    left, allowed, growth = stars.count(), inf, 4
+    # The first round deals members out to several lists each; after that, rounds go on while they halve the lists.
+    while BLOCK < left <= allowed:
+        allowed, growth = growth * left, 0.5
         compared = compare_with_hub(stars, full)
         similar = (100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n") + F.col("n_hub"))
         links = cut_lineage(links.union(compared.where(similar).select("set_id", "hub")))
         pairs, stars = split_lists(difference_lists(compared, links, percent), differences_fit, percent)
         links = cut_lineage(links.union(confirmed(pairs, full, percent)))
-    return links.union(confirmed(stars.toDF("a", "b"), full, percent))
+        left = stars.count()
+    return links.union(compare_blocks(stars, links, full, percent)) if left else links
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -149,6 +149,21 @@ def test_long_lists_of_copies_stay_whole(spark):
     assert found.select("component_id").distinct().count() == 1
 
 
+def test_pairs_are_found_among_many_texts_of_common_parts(spark):
+    # Sixteen parts in two versions each: texts pair up by one part, all others differ in two or more.
+    parts = [(prose(100 + k, 30), prose(200 + k, 30)) for k in range(16)]
+    checks = [i for i in range(16) if i.bit_count() != 1 and i]
+    codes = []
+    for data in range(1, 2048, 7):
+        held = [i for k, i in enumerate(checks) if data >> k & 1]
+        parity = np.bitwise_xor.reduce(held)
+        code = sum(1 << i for i in held) + sum(1 << (1 << k) for k in range(4) if parity >> k & 1)
+        codes.append(code | code.bit_count() % 2)
+    rows = [(2 * n + k, " ".join(parts[i][(code ^ k << n % 16) >> i & 1] for i in range(16))) for n, code in enumerate(codes) for k in (0, 1)]
+    found = near.group_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string").repartition(8))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_urls(spark):
     pages = [(1, "http://A.Example.NET/en/x?y"), (2, "http://b.net/"), (3, None), (4, "no address"), (5, "http://pills.com/buy/9")]
     labelled = [(f"http://pills.com/buy/{k}", True) for k in range(40)] + [(f"http://good.com/{k}", False) for k in range(60)]
