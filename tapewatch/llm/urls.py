@@ -14,9 +14,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Listed rules: host and path prefix, and the verdict for what they fit.
 LISTED = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.8
-#: Combinations on fewer labelled pages than this say nothing, however small the table.
+#: Combinations on fewer unwanted pages than this say nothing, whatever the size of the table.
 MIN_PAGES = 20
 UNWANTED = "=unwanted"
 
@@ -50,22 +49,28 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, words), lambda t: ~t.rlike(r":\d*$")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that point to unwanted pages, by FP-growth.
 
     ``labelled`` needs url and unwanted (boolean); rows with a null in either
     are left out. Returns rule (its tokens), confidence and support of each
-    combination that reaches both bounds; no rows without labels.
+    combination that reaches both bounds; no rows without labels. Only tokens on
+    ``min_pages`` unwanted pages are mined, as no rule can hold another.
     """
     url = F.col("url")
-    baskets = (labelled.where("url is not null and unwanted is not null")
-               .select(F.concat(url_tokens(url_host(url), url_path(url)),
-                                F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items")))
-    support = min(max(min_support, MIN_PAGES / max(baskets.count(), 1)), 1.0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    pages = cut_lineage(labelled.where("url is not null and unwanted is not null")
+                        .select(F.monotonically_increasing_id().alias("page"), "unwanted",
+                                url_tokens(url_host(url), url_path(url)).alias("tokens")))
+    tokens = pages.select("page", "unwanted", F.explode("tokens").alias("token"))
+    telling = tokens.where("unwanted").groupBy("token").count().where(F.col("count") >= min_pages)
+    baskets = cut_lineage(tokens.join(telling, "token", "left_semi").groupBy("page", "unwanted").agg(F.collect_list("token").alias("items"))
+                          .select(F.concat("items", F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items")))
+    mined, labelled_count = max(baskets.count(), 1), max(pages.count(), 1)
+    # Half a page less than the bound, so that rounding never asks for one page more.
+    model = FPGrowth(itemsCol="items", minSupport=min((min_pages - 0.5) / mined, 1.0), minConfidence=min_confidence).fit(baskets)
     return (model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
-            .select(F.array_sort("antecedent").alias("rule"), "confidence", "support"))
+            .select(F.array_sort("antecedent").alias("rule"), "confidence", (F.col("support") * mined / labelled_count).alias("support")))
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -175,6 +175,13 @@ def test_urls(spark):
     assert urls.judge_urls(frame, labels.limit(0)).where("mined_rule is not null").count() == 0
 
 
+def test_unrelated_pages_do_not_free_a_bad_host(spark):
+    bad = spark.range(20).selectExpr("concat('http://pills.com/buy/', id) url", "true unwanted")
+    good = spark.range(30_000).selectExpr("concat('http://good', id % 900, '.com/', id) url", "false unwanted")
+    for labels in (bad, bad.union(good)):
+        assert ["host:pills"] in [r["rule"] for r in urls.mine_rules(labels).collect()]
+
+
 def test_boilerplate(spark, none):
     rows = [(k, f"{prose(k, 9)}\nShared footer\n\n{prose(k + 50, 9)}", f"s{k}") for k in range(12)]
     rows += [(20, "Shared footer", "s1"), (21, None, None), (22, "Only\nhere", "s2")]
