@@ -12,7 +12,7 @@ from tapewatch.llm.columns import keep_rows
 from tapewatch.llm.leaks import drop_leaking
 from tapewatch.llm.lines import remove_boilerplate
 from tapewatch.llm.near import group_near_duplicates
-from tapewatch.llm.packing import ids_crc32, pack, rank_file, token_pieces
+from tapewatch.llm.packing import pack, rank_file, token_pieces
 from tapewatch.llm.quality import judge_quality
 from tapewatch.session import new_output_dir
 from tapewatch.tables import table_path
@@ -42,8 +42,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences."""
-    return pack(token_pieces(docs, rank_file(), derive=ids_crc32, derived="ids_crc32 bigint"))
+    """Token ids of each piece of each document, and where it goes in the training sequences."""
+    return pack(token_pieces(docs, rank_file()))
 
 
 STAGES = [

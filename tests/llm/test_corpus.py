@@ -70,6 +70,12 @@ def test_pack_is_whole_gapless_and_tight(docs, none, texts):
     assert packing.pack(packing.token_pieces(none, packing.rank_file(folder))).count() == 0
 
 
+def test_training_sequences_hold_the_text(spark, docs, texts):
+    encoder = packing.load_encoder(packing.rank_file())
+    packed = by_id(corpus_pipeline.pack_sequences(spark, docs.where("doc_id in (1, 14, 15)"), ""))
+    assert {i: encoder.decode(r["ids"][:-1]) for i, r in packed.items()} == {i: texts[i] for i in (1, 14, 15)}
+
+
 def test_two_pieces_replace_the_smallest():
     assert packing.plan_sequences({6: 1, 3: 1, 2: 2}, 10) == [([6, 2, 2], 1), ([3], 1)]
 
