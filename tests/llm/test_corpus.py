@@ -197,6 +197,14 @@ def test_boilerplate(spark, none):
     assert lines.remove_boilerplate(none).count() == 0
 
 
+def test_short_pages_lose_boilerplate_and_copied_documents_stay(spark):
+    footer, copied = [prose(300, 20), prose(301, 20)], [prose(310 + k, 9) for k in range(5)]
+    rows = [(k, "\n".join([f"Page {k}", *footer]), f"s{k}") for k in range(12)]
+    rows += [(20 + k, "\n".join(copied), f"s{k}") for k in range(12)] + [(40, "\n".join([*copied[:2], "Edited", *copied[3:]]), "s1")]
+    found = by_id(lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")))
+    assert {i: r["text"] for i, r in found.items()} == {i: f"Page {i}" if i < 12 else text for i, text, _ in rows}
+
+
 def test_leaks(spark, docs, none, texts):
     words = texts[4].split()
     items = spark.createDataFrame(
