@@ -45,27 +45,32 @@ MIN_SCORE = 0.8
 SLACK = 0.3
 #: Diagonals at most this far apart belong to one occurrence.
 NEAR = 2
+#: A diagonal counts if it holds more than this share of a statement's word pairs; chance matches of long ones are scattered.
+MIN_VOTES = 0.02
 FILTER_BITS = 20
 
 
-def template_grams(templates: dict[str, str]) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """Hash of every word pair of the templates, and (template number, place, word pairs of the template)."""
-    _, data, offsets = next(texts(pa.array(list(templates))))
+def template_grams(templates: list[str]) -> list[tuple[int, int, int, int]]:
+    """Word pairs of the templates as (hash, template number, place, pairs of the template); a single word stands for itself."""
+    _, data, offsets = next(texts(pa.array(templates)))
     found = words(data, offsets, ALPHANUMERIC)
-    hashes, whole = grams(found, GRAM)
-    places = [(t, k, n - GRAM + 1) for t, n in enumerate(np.diff(found.first).tolist()) for k in range(n - GRAM + 1)]
-    return hashes[whole], places
+    pairs, _ = grams(found, GRAM)
+    out = []
+    for t, (first, last) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True)):
+        own = signed(pairs[first:last - GRAM + 1] if last - first >= GRAM else found.hashes[first:last])
+        out += [(int(h), t, k, len(own)) for k, h in enumerate(own)]
+    return out
 
 
 def template_hits(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Word count of each document and its word pairs that pass a bit table of the wanted hashes.
+    """Word count of each document and its words and word pairs that pass a bit table of the wanted hashes.
 
     The bit table only spares the join rows that can't match; it lets some others through.
     """
     ship_package(docs.sparkSession)
     mask = np.uint64((1 << FILTER_BITS) - 1)
     table = np.zeros(1 << FILTER_BITS, dtype=bool)
-    table[wanted & mask] = True
+    table[wanted.view(np.uint64) & mask] = True
     frame = docs.select("doc_id", row_key().alias("row_key"), "text")
     hit = pa.struct([("place", pa.int64()), ("gram", pa.int64())])
 
@@ -74,11 +79,14 @@ def template_hits(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             for at, data, offsets in texts(batch.column(2)):
                 found = words(LOWER[data], offsets, ALPHANUMERIC)
                 hashes, whole = grams(found, GRAM)
-                hits = np.flatnonzero(whole & table[hashes & mask])
+                pairs, singles = np.flatnonzero(whole & table[hashes & mask]), np.flatnonzero(table[found.hashes & mask])
+                hits, values = np.concatenate((pairs, singles)), np.concatenate((hashes[pairs], found.hashes[singles]))
+                order = np.argsort(hits, kind="stable")
+                hits, values = hits[order], values[order]
                 lists = np.searchsorted(hits, found.first)
                 document = np.searchsorted(found.first, hits, "right") - 1
                 values = pa.StructArray.from_arrays(
-                    [pa.array(hits - found.first[document]), pa.array(signed(hashes[hits]))], fields=list(hit))
+                    [pa.array(hits - found.first[document]), pa.array(signed(values))], fields=list(hit))
                 own = batch.slice(at, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(1), pa.array(np.diff(found.first)),
@@ -94,8 +102,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements
                   min_score: float = MIN_SCORE) -> DataFrame:
     """Phrases and license statements of every document.
 
-    ``docs`` needs doc_id and text; a null text is empty, and repeated rows are
-    treated alike. Words are runs of digits, letters and non-ASCII characters,
+    ``docs`` needs doc_id and text; a null text is empty, repeated rows are
+    treated alike, and no rows give none. Texts and templates may have any length.
+    Words are runs of digits, letters and non-ASCII characters,
     with A-Z in lower case. Returns doc_id, n_words, n_base (places of all
     phrases), first_word and last_word (smallest and largest of them), base_labels,
     labels, score (share found of the best occurrence, 0 without any) and spans
@@ -103,25 +112,25 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements
     """
     spark = docs.sparkSession
     templates = list(phrases.items()) + list(statements.items())
-    hashes, places = template_grams({text: label for text, label in templates})
+    places = template_grams([text for text, _ in templates])
     index = spark.createDataFrame(
-        [(int(h), t, k, n, templates[t][1], t < len(phrases)) for h, (t, k, n) in zip(signed(hashes), places, strict=True)],
-        "gram bigint, template int, at int, grams int, label string, phrase boolean")
-    scanned = cut_lineage(template_hits(docs, hashes))
+        [(h, t, k, n, min(len(templates[t][0].split()), GRAM), templates[t][1], t < len(phrases)) for h, t, k, n in places],
+        "gram bigint, template int, at int, grams int, width int, label string, phrase boolean")
+    scanned = cut_lineage(template_hits(docs, np.array([h for h, *_ in places], dtype=np.int64)))
     hits = (scanned.select("row_key", F.inline("hits")).join(F.broadcast(index), "gram").distinct()
             .withColumn("diagonal", F.col("place") - F.col("at")))
-    own = ["row_key", "template", "label", "phrase", "grams"]
+    own = ["row_key", "template", "label", "phrase", "grams", "width"]
     diagonals = hits.groupBy(*own, "diagonal").agg(
-        F.expr("bit_or(shiftleft(1L, at))").alias("found"), F.min("place").alias("first"), F.max("place").alias("last"))
-    exact = diagonals.where("phrase and bit_count(found) = grams").select(
-        *own, F.col("first"), (F.col("last") + GRAM - 1).alias("last"), F.lit(1.0).alias("score"))
+        F.collect_set("at").alias("found"), F.min("place").alias("first"), F.max("place").alias("last"))
+    exact = diagonals.where("phrase and size(found) = grams").select(
+        *own, F.col("first"), (F.col("last") + F.col("width") - 1).alias("last"), F.lit(1.0).alias("score"))
     order = Window.partitionBy("row_key", "template").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > NEAR).cast("int"), F.lit(0))
-    loose = (diagonals.where("not phrase").withColumn("apart", apart)
+    loose = (diagonals.where(~F.col("phrase") & (F.size("found") > MIN_VOTES * F.col("grams"))).withColumn("apart", apart)
              .withColumn("occurrence", F.sum("apart").over(order))
              .groupBy(*own, "occurrence")
-             .agg(F.expr("bit_count(bit_or(found))").alias("found"), F.min("first").alias("first"),
-                  (F.max("last") + GRAM - 1).alias("last"))
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"), F.min("first").alias("first"),
+                  (F.max("last") + F.col("width") - 1).alias("last"))
              .withColumn("score", F.col("found") / F.col("grams"))
              .where((F.col("score") >= min_score) & (F.col("last") - F.col("first") <= (1 + SLACK) * F.col("grams")))
              .withColumn("best", F.max("score").over(Window.partitionBy("row_key", "first")))  # similar statements: the closest
