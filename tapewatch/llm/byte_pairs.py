@@ -28,10 +28,14 @@ from tapewatch.tables import table_path
 
 #: Matches of the split pattern up to this many characters are remembered with their tokens.
 REMEMBERED = 40
+#: How many of them, and of neighbouring tokens, an encoder remembers.
+MEMORY = 1 << 17
+#: Texts that are worked on before their results are handed on.
+STEP = 500
 
 
 class BytePairs:
-    """Encoder and decoder for one vocabulary, given as the rank of each token's bytes."""
+    """Encoder for one vocabulary, given as the rank of each token's bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
@@ -47,8 +51,8 @@ class BytePairs:
         self.shorter = {rank: next((ranks[token[:k]] for k in range(len(token) - 1, 0, -1) if token[:k] in ranks), None)
                         for token, rank in ranks.items()}
         self.edges = lru_cache(None)(self.edge)  # two entries for each token at most
-        self.compatible = lru_cache(1 << 19)(self.stay_apart)
-        self.remembered = lru_cache(1 << 18)(self.encode_match)
+        self.compatible = lru_cache(MEMORY)(self.stay_apart)
+        self.remembered = lru_cache(MEMORY)(self.encode_match)
 
     def edge(self, token: int, side: int) -> list[tuple[bytes, float]]:
         """First (0) or last (-1) part of a token while its bytes are merged, each with the rank that ends it.
@@ -131,14 +135,26 @@ class BytePairs:
         return array("I", chain.from_iterable(
             self.remembered(m) if len(m) <= REMEMBERED else self.encode_match(m) for m in matches))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+def load_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
 def load_byte_pairs(path: str) -> BytePairs:
-    with open(path, "rb") as lines:
-        return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return BytePairs(load_ranks(path))
+
+
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in load_ranks(path).items()}
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, STEP):
+            yield batch.slice(at, STEP)
 
 
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
@@ -154,7 +170,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load_byte_pairs(path)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.frombuffer(pairs.encode(text.as_py() or ""), dtype=np.uint32).astype("<u4") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
@@ -175,9 +191,9 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     frame = encoded.drop("decoded").withColumn("decoded", F.col("ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = load_byte_pairs(path)
-        for batch in batches:
-            texts = [None if ids is None else pairs.decode(np.frombuffer(ids, dtype="<u4"))
+        tokens = load_tokens(path)
+        for batch in slices(batches):
+            texts = [None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
                      for ids in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=batch.schema.names)
 

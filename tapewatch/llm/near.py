@@ -28,6 +28,8 @@ PERCENT = 85
 SKETCH = 32
 #: Lists with up to this many pairs a member are paired in full; members of others are told apart by how they differ from a hub.
 PAIRS = 20
+#: Members of a hub, about, that tell which differences are frequent.
+OBSERVED = 50
 #: Members of a list that one task compares with as many others on their full sets.
 BLOCK = 100
 
@@ -120,34 +122,48 @@ def one_hub(stars: DataFrame) -> DataFrame:
     return cut_lineage(members.join(hubs, "root").where("set_id <> hub").select("set_id", "hub"))
 
 
-def compare_with_hub(stars: DataFrame, full: DataFrame) -> DataFrame:
-    """Sizes of each member and its hub, and what only one of both has."""
+def compare_with_hub(stars: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Sizes of each member and its hub, how many values only one of both has, and the first of these.
+
+    Two similar sets have all but a few of these differences in common. So each
+    shares one of its first, in any fixed order, as soon as there is one more of
+    them than it can have for itself. Values that are frequent among some of the
+    hub's members come last, which keeps lists short and changes nothing else.
+    """
     both = with_both(stars.select(F.col("set_id").alias("a"), F.col("hub").alias("b")), full)
-    return cut_lineage(both.select(
+    compared = cut_lineage(both.select(
         F.col("a").alias("set_id"), F.col("b").alias("hub"), F.size("of_a").alias("n"), F.size("of_b").alias("n_hub"),
-        F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("differ"))
-        .withColumn("apart", F.size("differ")))
+        F.array_sort(F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))).alias("differ")))
+    step = F.ceil(F.col("count") / OBSERVED)
+    some = compared.join(compared.groupBy("hub").count(), "hub").where(F.pmod(F.xxhash64("set_id"), step) == 0)
+    frequent = (some.select("hub", F.explode("differ").alias("value")).groupBy("hub", "value").count().where("count > 1")
+                .groupBy("hub").agg(F.array_sort(F.collect_list(F.struct("count", "value")))["value"].alias("frequent")))
+    alone = (100 - percent) / (100 + percent) * (1 + 100 / percent)
+    later = F.coalesce("frequent", F.expr("array()").cast("array<bigint>"))
+    return cut_lineage(compared.join(frequent, "hub", "left").select(
+        "set_id", "hub", "n", "n_hub", F.size("differ").alias("apart"),
+        F.slice(F.concat(F.array_except("differ", later), F.array_intersect(later, "differ")),
+                F.lit(1), (F.floor(F.col("n") * alone) + 1).cast("int")).alias("differ")))
+
+
+def mark_linked(compared: DataFrame, links: DataFrame) -> DataFrame:
+    """Add whether ``links`` connect a member to its hub, and how many members of the hub are still open."""
+    roots = connected_components(links)
+    for side in ("set_id", "hub"):
+        compared = (compared.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_of_{side}")), side, "left")
+                    .withColumn(f"root_of_{side}", F.coalesce(f"root_of_{side}", side)))
+    marked = cut_lineage(compared.withColumn("linked", F.col("root_of_set_id") == F.col("root_of_hub")))
+    return marked.join(marked.groupBy("hub").agg(F.count_if(~F.col("linked")).alias("open")), "hub")
 
 
-def difference_lists(compared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def difference_lists(marked: DataFrame) -> DataFrame:
     """Inverted lists, for each hub, of what its members have and it lacks, or the reverse.
 
-    Two similar sets of which one is not similar to their hub differ from the hub
-    in a common value. As they differ from each other in few values, one of the
-    rarest differences of each is enough to find them. Members that ``links``
-    connect to their hub are marked as linked.
+    Two similar sets of which one is not similar to their hub meet in one of these lists.
     """
-    roots = connected_components(links)
-    for side in ("set_id", "hub"):
-        compared = (compared.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_of_{side}")), side, "left")
-                    .withColumn(f"root_of_{side}", F.coalesce(f"root_of_{side}", side)))
-    linked = (F.col("root_of_set_id") == F.col("root_of_hub")).alias("linked")
-    values = (compared.select("set_id", "hub", "n", "apart", linked, F.explode("differ").alias("value"))
-              .withColumn("count", F.count("*").over(Window.partitionBy("hub", "value"))))
-    most = (100 - percent) / (100 + percent) * (1 + 100 / percent)
-    return rarest(values, ["set_id", "hub"], F.floor(F.col("n") * most) + 1).select(
+    return marked.select("set_id", "hub", "n", "apart", "linked", F.posexplode("differ").alias("place", "value")).select(
         F.xxhash64("hub", "value").alias("list"), "set_id", (-F.col("apart")).alias("central"),
-        F.struct("n", "linked", "apart", (F.col("apart") - F.col("place") + 1).alias("left")).alias("own"))
+        F.struct("n", "linked", "apart", (F.col("apart") - F.col("place")).alias("left")).alias("own"))
 
 
 def differences_fit(a: Column, b: Column, percent: int) -> Column:
@@ -260,17 +276,21 @@ def similar_pairs(docs: DataFrame, scanned: DataFrame, percent: int) -> DataFram
     links = cut_lineage(confirmed(pairs, full, percent))
     if not stars.isEmpty():
         stars = one_hub(stars)
-    left, allowed, growth = stars.count(), inf, 4
+    left, allowed, growth, few = stars.count(), inf, 4, stars.limit(0)
     # The first round deals members out to several lists each; after that, rounds go on while they halve the lists.
     while BLOCK < left <= allowed:
         allowed, growth = growth * left, 0.5
-        compared = compare_with_hub(stars, full)
+        compared = compare_with_hub(stars, full, percent)
         similar = (100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n") + F.col("n_hub"))
         links = cut_lineage(links.union(compared.where(similar).select("set_id", "hub")))
-        pairs, stars = split_lists(difference_lists(compared, links, percent), differences_fit, percent)
+        marked = mark_linked(compared, links)
+        # A block of open members is soon compared with all others; more are told apart by their differences first.
+        few = few.union(marked.where(F.col("open").between(1, BLOCK)).select("set_id", "hub"))
+        pairs, stars = split_lists(difference_lists(marked.where(F.col("open") > BLOCK)), differences_fit, percent)
         links = cut_lineage(links.union(confirmed(pairs, full, percent)))
         left = stars.count()
-    return links.union(compare_blocks(stars, links, full, percent)) if left else links
+    stars = cut_lineage(stars.union(few).distinct())
+    return links if stars.isEmpty() else links.union(compare_blocks(stars, links, full, percent))
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import os
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +16,10 @@ def path():
     return packing.rank_file(os.environ["TOKENIZER_DIR"])
 
 
+def decoded(ids, path):
+    return b"".join(map(byte_pairs.load_tokens(path).__getitem__, ids))
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.one_of(st.text(max_size=40), st.text("abcdehilnorst", max_size=60), st.lists(st.sampled_from(PARTS), max_size=30).map("".join)))
 def test_ids_are_those_of_the_library(text):
@@ -24,7 +27,7 @@ def test_ids_are_those_of_the_library(text):
     pairs = byte_pairs.load_byte_pairs(file)
     ids = pairs.encode(text)
     assert list(ids) == packing.load_encoder(file).encode_ordinary(text)
-    assert pairs.decode(np.array(ids)) == text.encode()
+    assert decoded(ids, file) == text.encode()
 
 
 def test_steps_back_from_a_longest_match_that_merging_would_not_give():
@@ -47,4 +50,4 @@ def test_texts_come_back_whole(short_docs, no_docs, short_texts, path):
 def test_very_long_words_take_linear_time(path):
     pairs = byte_pairs.load_byte_pairs(path)
     for text in ("ab" * 200_000, " " * 300_000):
-        assert pairs.decode(np.array(pairs.encode(text))) == text.encode()
+        assert decoded(pairs.encode(text), path) == text.encode()
