@@ -128,6 +128,21 @@ def apply_cancels(actions: DataFrame) -> DataFrame:
     return resting_book_and_counters(actions)[0]
 
 
+def order_lifetimes(actions: DataFrame) -> DataFrame:
+    """Every order that ever rested, with the seq that put it there and the seq of the cancel that removed it.
+
+    An id that is used again after a cancel gives an order of its own; ``end`` is
+    null while the order still rests.
+    """
+    life = _order_lifecycle(actions)
+    # Read backwards, the last cancel seen is the first one after an order.
+    later = Window.partitionBy("symbol", "order_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    ended = life.withColumn("end", F.min(F.when(F.col("action") == "CANCEL", F.col("seq"))).over(later)).where("started")
+    anonymous = actions.filter(F.col("order_id").isNull() & _valid_limit()).withColumn("end", F.lit(None).cast("long"))
+    columns = ["symbol", "order_id", "seq", "end", "side", snap_price("price").alias("price"), "volume", "account"]
+    return ended.select(*columns).unionByName(anonymous.select(*columns))
+
+
 def depth_ladder(book: DataFrame) -> DataFrame:
     """Volume and order count per (symbol, side, price), with level 1 = best."""
     levels = book.groupBy("symbol", "side", "price").agg(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.operators import orderbook as ob
+from tapewatch.operators.order_history import book_as_of_orders
 from tapewatch.tables import load
 
 
@@ -84,3 +85,7 @@ def run_book_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     book, counters = ob.resting_book_and_counters(log)
     return ob.book_snapshots(book, counters, log.select("symbol").distinct())
+
+
+def run_book_as_of_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book_as_of_orders(_log(spark, data_dir))

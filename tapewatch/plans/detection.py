@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,34 +32,94 @@ DETECT_COLUMNS = ["symbol", "spread", "bid_vol", "ask_vol", "imbalance", "cancel
                   "avg_risk", "max_risk", "ring_id", "ringleader", "status", "severity"]
 
 
+SCORE_COLUMNS = ["symbol", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "probability"]
+
+
 class Cascade:
-    """Every stage of one detection run, built lazily on shared inputs."""
-
-    def __init__(self, log: DataFrame, executions: DataFrame, scenarios: DataFrame, model: PipelineModel,
-                 p: Params = DEFAULT):
-        self.p = p
-        self.book, self.counters = ob.resting_book_and_counters(log)
-        self.book = self.book.persist()
-        self.symbols = log.select("symbol").distinct()
+    """The stages of one detection run; each is built when it is first asked for, and only then reads its tables.
+
+    ``table`` gives an input table by its name.
+    """
+
+    def __init__(self, table: Callable[[str], DataFrame], model: PipelineModel, p: Params = DEFAULT):
+        self.table, self.model, self.p = table, model, p
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(df.persist())
+        return df
+
+    @cached_property
+    def _book_and_counters(self) -> tuple[DataFrame, DataFrame]:
+        book, counters = ob.resting_book_and_counters(self.table("order_actions"))
+        return self._keep(book), counters
+
+    @property
+    def book(self) -> DataFrame:
+        return self._book_and_counters[0]
+
+    @property
+    def counters(self) -> DataFrame:
+        return self._book_and_counters[1]
+
+    @cached_property
+    def symbols(self) -> DataFrame:
+        return self.table("order_actions").select("symbol").distinct()
+
+    @cached_property
+    def features(self) -> DataFrame:
         stats = ob.side_stats(ob.depth_ladder(self.book), self.symbols)
-        self.features = ob.book_features(stats, self.counters, p).persist()
-        self.scored = ml.score(model, self.features).drop("prediction").persist()
-        self.suspects = ob.suspect_orders(self.book, p)
-        gated = vd.gate_books(self.scored, p.gate_threshold).select("symbol")
-        gated_book = self.book.join(gated, "symbol", "left_semi")
-        books = st.stress_books(gated_book, self.counters, self.suspects, max_sale(scenarios, p.market_volume))
-        self.results = st.stress_test(books, scenarios, p).persist()
-        self.summary = st.risk_summary(self.results)
-        self.top = st.top_scenarios(self.results)
-        rings = RingInputs(executions)
-        self.rings = rings.rings.persist()
-        self.ranked = g.rank_rings(self.rings, rings.trades)
-        self.shapley = g.shapley_exact(self.rings, rings.trades).persist()
-        self.leaders = g.ringleaders(self.shapley, self.ranked)
-        top_rings = self.leaders.filter(F.col("ring_rank") == 1).select("symbol", "ring_id", "ringleader")
-        self.verdicts = vd.verdicts(self.scored, self.summary, top_rings, p).persist()
-        self.alerts = vd.alerts(self.verdicts, self.shapley)
-        self.log = vd.detection_log(self.verdicts, self.rings)
+        return self._keep(ob.book_features(stats, self.counters, self.p))
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return self._keep(ml.score(self.model, self.features).drop("prediction"))
+
+    @cached_property
+    def suspects(self) -> DataFrame:
+        return ob.suspect_orders(self.book, self.p)
+
+    @cached_property
+    def results(self) -> DataFrame:
+        scenarios = self.table("scenarios")
+        gated = vd.gate_books(self.scored, self.p.gate_threshold).select("symbol")
+        books = st.stress_books(self.book.join(gated, "symbol", "left_semi"), self.counters, self.suspects,
+                                max_sale(scenarios, self.p.market_volume))
+        return self._keep(st.stress_test(books, scenarios, self.p))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return st.risk_summary(self.results)
+
+    @cached_property
+    def top(self) -> DataFrame:
+        return st.top_scenarios(self.results)
+
+    @cached_property
+    def _ring_inputs(self) -> RingInputs:
+        return RingInputs(self.table("executions"))
+
+    @cached_property
+    def rings(self) -> DataFrame:
+        return self._keep(self._ring_inputs.rings)
+
+    @cached_property
+    def shapley(self) -> DataFrame:
+        return self._keep(g.shapley_exact(self.rings, self._ring_inputs.trades))
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        leaders = g.ringleaders(self.shapley, g.rank_rings(self.rings, self._ring_inputs.trades))
+        top_rings = leaders.filter(F.col("ring_rank") == 1).select("symbol", "ring_id", "ringleader")
+        return self._keep(vd.verdicts(self.scored, self.summary, top_rings, self.p))
+
+    @property
+    def alerts(self) -> DataFrame:
+        return vd.alerts(self.verdicts, self.shapley)
+
+    @property
+    def log(self) -> DataFrame:
+        return vd.detection_log(self.verdicts, self.rings)
 
     @property
     def detect(self) -> DataFrame:
@@ -66,25 +128,20 @@ class Cascade:
         return t.select(*DETECT_COLUMNS)
 
     def release(self) -> None:
-        for df in (self.book, self.features, self.scored, self.results, self.rings, self.shapley, self.verdicts):
+        for df in self._kept:
             df.unpersist()
 
 
 def cascade(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> Cascade:
-    model = model or FilterRun(spark, data_dir).model
-    return Cascade(load(spark, data_dir, "order_actions"), load(spark, data_dir, "executions"),
-                   load(spark, data_dir, "scenarios"), model)
+    return Cascade(lambda name: load(spark, data_dir, name), model or FilterRun(spark, data_dir).model)
 
 
 def run_score_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = cascade(spark, data_dir)
-    return c.scored.select("symbol", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "probability")
+    return cascade(spark, data_dir).scored.select(*SCORE_COLUMNS)
 
 
 def run_gate_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = cascade(spark, data_dir)
-    return vd.gate_books(c.scored).select("symbol", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate",
-                                          "probability")
+    return vd.gate_books(cascade(spark, data_dir).scored).select(*SCORE_COLUMNS)
 
 
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
