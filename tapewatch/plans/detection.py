@@ -22,6 +22,7 @@ from tapewatch.operators import ml
 from tapewatch.operators import orderbook as ob
 from tapewatch.operators import stress as st
 from tapewatch.operators import verdicts as vd
+from tapewatch.operators.order_history import suspicion_timeline
 from tapewatch.plans.filter import FilterRun
 from tapewatch.plans.graph import RingInputs
 from tapewatch.plans.stress import max_sale
@@ -144,6 +145,14 @@ def run_gate_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return vd.gate_books(cascade(spark, data_dir).scored).select(*SCORE_COLUMNS)
 
 
+def run_suspicion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the filter makes of every book at the end of every minute."""
+    timeline = suspicion_timeline(load(spark, data_dir, "order_actions"))
+    return ml.score(FilterRun(spark, data_dir).model, timeline).select(
+        "symbol", "minute_ms", "probe_seq", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "risk_score",
+        "suspect_id", "suspect_volume", "suspect_account", "suspect_pulled", "probability")
+
+
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade(spark, data_dir).verdicts
 

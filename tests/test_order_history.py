@@ -77,3 +77,23 @@ def test_scores_need_only_the_order_log_and_training_rows(spark, data_root, scra
     scores = detection.run_score_books(spark, scratch_dir).collect()
     assert scores and all(0 <= r["probability"] <= 1 for r in scores)
     assert detection.run_gate_books(spark, scratch_dir).count() == sum(r["probability"] >= 0.6 for r in scores)
+
+
+def test_timeline_tells_whether_that_very_order_was_pulled(spark):
+    rows = [("S", 1, "ADD", 7, "BID", 100.0, 50, 0), ("S", 2, "ADD", 8, "BID", 99.5, 40, 1), ("S", 3, "ADD", 9, "ASK", 101.0, 10, 2),
+            ("S", 4, "CANCEL", 7, None, None, None, 60_000), ("S", 5, "ADD", 7, "BID", 99.0, 90, 120_000),
+            ("S", 6, "CANCEL", 8, None, None, None, 180_000), ("S", 7, "CANCEL", 9, None, None, None, 240_000)]
+    found = {r["minute_ms"] // 60_000: r for r in order_history.suspicion_timeline(log(spark, rows)).collect()}
+    assert [(found[m]["suspect_id"], found[m]["suspect_volume"], found[m]["suspect_pulled"]) for m in range(5)] == [
+        (7, 50, True), (8, 40, True), (7, 90, False), (7, 90, False), (7, 90, False)]
+    assert [(found[m]["bid_vol"], found[m]["ask_vol"], round(found[m]["cancel_rate"], 3)) for m in (0, 1, 4)] == [
+        (50.0, 10.0, 0.0), (40.0, 10.0, 0.333), (90.0, 0.0, 0.75)]
+    assert (found[0]["spread"], found[4]["spread"]) == (1.0, 10_000.0)
+
+
+def test_last_row_of_the_timeline_is_the_current_score(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    columns = ["symbol", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "probability"]
+    timeline = detection.run_suspicion_timeline(spark, folder)
+    last = timeline.groupBy("symbol").agg(F.max_by(F.struct(*columns[1:]), "probe_seq").alias("x")).select("symbol", "x.*")
+    assert sorted(map(tuple, last.collect())) == sorted(map(tuple, detection.run_score_books(spark, folder).select(*columns).collect()))
