@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.session import cut_lineage
+from tapewatch.session import cut_lineage, release_shuffles
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,3 +29,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(small.union(lowest.select("a", F.col("m").alias("b"))).distinct())
+        release_shuffles(links.sparkSession)
