@@ -215,49 +215,16 @@ def replay_levels(batches: Iterator[pd.DataFrame], reset_on_snapshot: bool = Tru
     """
     out: list[tuple] = []
     cur = None
-    books = None
+    book = DepthBook()
 
     for pdf in batches:
         cols = [pdf[c].tolist() for c in ("key_a", "key_b", "seq", "is_snapshot", "bid_p", "bid_v", "ask_p", "ask_v")]
         for ka, kb, seq, snapflag, bp, bv, ap, av in zip(*cols):
             if cur != (ka, kb):
                 cur = (ka, kb)
-                books = {"B": _Levels(True), "A": _Levels(False)}
-            bids, asks = books["B"], books["A"]
-            if reset_on_snapshot and snapflag is True:
-                bids.clear()
-                asks.clear()
-            before = len(bids.vol) + len(asks.vol)
-            gone: set = set()
-            created: set = set()
-            for side, own, other, prices, vols in (("B", bids, asks, bp, bv), ("A", asks, bids, ap, av)):
-                if prices is None:
-                    continue
-                for p, v in zip(prices, vols):
-                    p = float(p)
-                    v = int(v)
-                    if own.remove(p) and (side, p) not in created:
-                        gone.add((side, p))
-                    if v <= 0:
-                        continue
-                    while v > 0:
-                        best = other.best()
-                        if best is None or (best > p if side == "B" else best < p):
-                            break
-                        have = other.vol[best]
-                        fill = min(v, have)
-                        v -= fill
-                        if fill == have:
-                            other.remove(best)
-                            oside = "A" if side == "B" else "B"
-                            if (oside, best) not in created:
-                                gone.add((oside, best))
-                        else:
-                            other.set(best, have - fill)
-                    if v > 0:
-                        own.set(p, v)
-                        created.add((side, p))
-            n_removed = sum(1 for s, p in gone if p not in books[s].vol)
+                book = DepthBook()
+            before, n_removed = book.apply(reset_on_snapshot and snapflag is True, bp, bv, ap, av)
+            bids, asks = book.bids, book.asks
             bb, ba = bids.best(), asks.best()
             out.append((
                 ka, kb, seq, bb, bids.vol[bb] if bb is not None else None,
@@ -313,6 +280,50 @@ class _Levels:
         self.vol[p] = v
 
 
+class DepthBook:
+    """Both sides of a depth book; entries that cross the other side trade with it."""
+
+    def __init__(self):
+        self.bids, self.asks = _Levels(True), _Levels(False)
+
+    def apply(self, empty_first: bool, bid_p, bid_v, ask_p, ask_v) -> tuple[int, int]:
+        """Apply one event's entries, bids first; (levels before, how many of them are gone)."""
+        bids, asks = self.bids, self.asks
+        if empty_first:
+            bids.clear()
+            asks.clear()
+        before = len(bids.vol) + len(asks.vol)
+        gone: set = set()
+        created: set = set()
+        for own, other, prices, vols in ((bids, asks, bid_p, bid_v), (asks, bids, ask_p, ask_v)):
+            if prices is None:
+                continue
+            for p, v in zip(prices, vols):
+                p = float(p)
+                v = int(v)
+                if own.remove(p) and (own.is_bid, p) not in created:
+                    gone.add((own.is_bid, p))
+                if v <= 0:
+                    continue
+                while v > 0:
+                    best = other.best()
+                    if best is None or (best > p if own.is_bid else best < p):
+                        break
+                    have = other.vol[best]
+                    fill = min(v, have)
+                    v -= fill
+                    if fill == have:
+                        other.remove(best)
+                        if (other.is_bid, best) not in created:
+                            gone.add((other.is_bid, best))
+                    else:
+                        other.set(best, have - fill)
+                if v > 0:
+                    own.set(p, v)
+                    created.add((own.is_bid, p))
+        return before, sum(p not in (bids if is_bid else asks).vol for is_bid, p in gone)
+
+
 def replay_feed_levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return replay_levels(batches, reset_on_snapshot=True, with_max=False)
 

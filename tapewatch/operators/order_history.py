@@ -88,7 +88,7 @@ def bids_as_of(orders: DataFrame, probes: DataFrame) -> DataFrame:
     held = ended.select(*bids.columns, "until").unionByName(bids.where("seq is null").join(last, "symbol"))
     return (held.where(F.col("from") <= F.col("until")).withColumn("probe", F.explode(F.sequence("from", "until")))
             .join(probes, ["symbol", "probe"])
-            .select("symbol", "minute_ms", "order_id", "side", "price", "volume", F.col("start").alias("seq")))
+            .select("symbol", "minute_ms", "order_id", "side", "price", "volume", F.col("start").alias("seq"), "account"))
 
 
 def suspicion_timeline(actions: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -110,12 +110,11 @@ def suspicion_timeline(actions: DataFrame, p: Params = DEFAULT) -> DataFrame:
     counters = keyed(counters_as_of(orders, probes))
     stats = side_stats(ladder, counters.select("symbol"))
     suspects = suspect_orders(keyed(bids_as_of(orders, probes)), p).select(
-        "symbol", "suspect_id", F.col("volume").alias("suspect_volume"), "suspect_seq")
+        "symbol", "suspect_id", F.col("volume").alias("suspect_volume"), "suspect_seq", "suspect_account")
     books = (book_features(stats, counters, p).join(book_risk(stats, counters, p).select("symbol", "risk_score"), "symbol")
              .join(counters.select("symbol", "probe_seq"), "symbol").join(suspects, "symbol", "left")
              .select("symbol.*", *["probe_seq", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "risk_score"],
-                     "suspect_id", "suspect_volume", "suspect_seq"))
+                     "suspect_id", "suspect_volume", "suspect_seq", "suspect_account"))
     fate = orders.dropDuplicates(["symbol", "seq"]).select(
-        "symbol", F.col("seq").alias("suspect_seq"), F.col("account").alias("suspect_account"),
-        F.col("end").isNotNull().alias("suspect_pulled"))
+        "symbol", F.col("seq").alias("suspect_seq"), F.col("end").isNotNull().alias("suspect_pulled"))
     return books.join(fate, ["symbol", "suspect_seq"], "left").drop("suspect_seq")

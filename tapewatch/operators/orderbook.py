@@ -364,12 +364,12 @@ def suspect_orders(book: DataFrame, p: Params = DEFAULT) -> DataFrame:
     cands = bids.join(best, "symbol").filter(F.col("price") >= F.lit(1.0 - p.suspect_band) * F.col("_best"))
     pick = cands.groupBy("symbol").agg(
         F.max_by(
-            F.struct("order_id", "price", "volume", "seq"),
+            F.struct("order_id", "price", "volume", "seq", "account"),
             F.struct("volume", "price", (-F.col("seq")).alias("s"), (-F.col("order_id")).alias("o")),
         ).alias("x")
     )
     return pick.select("symbol", F.col("x.order_id").alias("suspect_id"), "x.price", "x.volume",
-                       F.col("x.seq").alias("suspect_seq"))
+                       F.col("x.seq").alias("suspect_seq"), F.col("x.account").alias("suspect_account"))
 
 
 def book_snapshots(book: DataFrame, counters: DataFrame, symbols: DataFrame,

@@ -51,7 +51,7 @@ def cancellation_rate(counters: DataFrame) -> DataFrame:
     )
 
 
-def _entry_arrays(events: DataFrame, bids: str = "bids", asks: str = "asks") -> list:
+def entry_arrays(events: DataFrame, bids: str = "bids", asks: str = "asks") -> list:
     tb = typed_entries(F.col(bids))
     ta = typed_entries(F.col(asks))
     return [
@@ -75,7 +75,7 @@ def replay_depth_raw(events: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("is_snapshot"), F.col("seq"))).over(w), F.lit(-1)).cast("long").alias("segment"),
     )
     rows = seg.select(
-        F.col("symbol").alias("key_a"), F.col("segment").alias("key_b"), "seq", "is_snapshot", *_entry_arrays(seg)
+        F.col("symbol").alias("key_a"), F.col("segment").alias("key_b"), "seq", "is_snapshot", *entry_arrays(seg)
     )
     out = folds.sorted_fold(rows, ["key_a", "key_b"], ["seq"], folds.replay_feed_levels, folds.DEPTH_FOLD_SCHEMA)
     return out.withColumnRenamed("key_a", "symbol")
@@ -109,7 +109,7 @@ def feature_table(file_events: DataFrame) -> DataFrame:
     """
     rows = file_events.select(
         F.lit("").alias("key_a"), F.col("file_id").alias("key_b"), "seq",
-        F.lit(False).alias("is_snapshot"), *_entry_arrays(file_events),
+        F.lit(False).alias("is_snapshot"), *entry_arrays(file_events),
     )
     out = folds.sorted_fold(rows, ["key_b"], ["seq"], folds.replay_file_levels, folds.DEPTH_FOLD_SCHEMA)
     labels = file_events.select(F.col("file_id").alias("key_b"), "seq", "label")

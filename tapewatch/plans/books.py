@@ -78,7 +78,7 @@ def run_quiet_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_suspect_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ob.suspect_orders(ob.apply_cancels(_log(spark, data_dir))).drop("suspect_seq")
+    return ob.suspect_orders(ob.apply_cancels(_log(spark, data_dir))).drop("suspect_seq", "suspect_account")
 
 
 def run_book_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

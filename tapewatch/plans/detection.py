@@ -22,9 +22,10 @@ from tapewatch.operators import ml
 from tapewatch.operators import orderbook as ob
 from tapewatch.operators import stress as st
 from tapewatch.operators import verdicts as vd
+from tapewatch.operators.cases import account_case_list
 from tapewatch.operators.order_history import suspicion_timeline
 from tapewatch.plans.filter import FilterRun
-from tapewatch.plans.graph import RingInputs
+from tapewatch.plans.graph import RingInputs, ring_attribution_tables
 from tapewatch.plans.stress import max_sale
 from tapewatch.session import new_output_dir
 from tapewatch.tables import load
@@ -153,6 +154,13 @@ def run_suspicion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "suspect_id", "suspect_volume", "suspect_account", "suspect_pulled", "probability")
 
 
+def run_account_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts behind suspected orders and in wash-trading rings, over all symbols."""
+    rings = ring_attribution_tables(RingInputs(load(spark, data_dir, "executions")))
+    suspects = ob.suspect_orders(ob.apply_cancels(load(spark, data_dir, "order_actions")))
+    return account_case_list(suspects, rings["shapley"], rings["leaders"])
+
+
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade(spark, data_dir).verdicts
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tapewatch.operators import labels as lb
 from tapewatch.operators import orderbook as ob
 from tapewatch.operators import replay as rp
+from tapewatch.operators.backtest import replay_backtest
+from tapewatch.operators.full_books import full_book_features
+from tapewatch.plans.filter import FilterRun
 from tapewatch.plans.graph import RingInputs, ring_attribution_tables
 from tapewatch.session import new_output_dir
 from tapewatch.sources import matrix as mx
@@ -137,21 +140,60 @@ def run_spoof_injection(spark: SparkSession, data_dir: str, out_dir: str | None
                         F.round(100.0 * F.col("injected_events") / F.col("events"), 4)).alias("positive_pct"))
 
 
+FEATURE_FILE_COLUMNS = ["spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "label"]
+
+
+def _write_feature_file(rows: DataFrame, out: str) -> None:
+    """Write rows as a feature file (CSV with header), and the label summary of what it holds."""
+    rows.select(*FEATURE_FILE_COLUMNS).write.mode("overwrite").option("header", True).csv(f"{out}/features_csv")
+    back = rows.sparkSession.read.option("header", True).csv(f"{out}/features_csv")
+    lb.label_summary(read_feature_table(back.select(
+        F.monotonically_increasing_id().alias("row_id"), F.lit("features.csv").alias("file_name"),
+        *FEATURE_FILE_COLUMNS)), None).write.mode("overwrite").parquet(f"{out}/label_summary")
+
+
 def run_feature_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature file (CSV with header) and its label summary."""
     out = out_dir or new_output_dir(spark, "feature_dataset")
     files = _files(spark, data_dir)
-    rows = rp.feature_table(rf.read_depth_replay(files)).persist()
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
-    cols = ["spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "label"]
-    rows.select(*cols).write.mode("overwrite").option("header", True).csv(f"{out}/features_csv")
+    rp.feature_table(rf.read_depth_replay(files)).write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    _write_feature_file(rows, out)
     rf.rejected_replays(files).write.mode("overwrite").parquet(f"{out}/rejected")
-    back = spark.read.option("header", True).csv(f"{out}/features_csv")
-    lb.label_summary(read_feature_table(back.select(
-        F.monotonically_increasing_id().alias("row_id"), F.lit("features.csv").alias("file_name"), *cols)), None) \
-        .write.mode("overwrite").parquet(f"{out}/label_summary")
-    rows.unpersist()
-    return spark.read.parquet(f"{out}/rows")
+    return rows
+
+
+def run_matrix_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn matrix files into labelled training rows, with spoofing episodes injected.
+
+    Every sample is a whole book. Written beside the rows are the feature file, its
+    label summary and the rejected matrix files.
+    """
+    out = out_dir or new_output_dir(spark, "matrix_training_set")
+    lines = load(spark, data_dir, "matrix_lines")
+    mx.rejected_matrix_files(lines).write.mode("overwrite").parquet(f"{out}/rejected")
+    ranked = mx.rank_in_file(mx.matrix_to_events(mx.read_lob_matrix(lines)), "sample_idx")
+    ranked.withColumnsRenamed({"file_name": "file_id", "rank": "seq"}).write.mode("overwrite").parquet(f"{out}/events")
+    events = spark.read.parquet(f"{out}/events")
+    episodes = lb.plan_episodes(events.groupBy("file_id").agg(F.count("*").alias("n")))
+    lb.inject_spoofing(events, episodes).write.mode("overwrite").parquet(f"{out}/augmented")
+    injected = spark.read.parquet(f"{out}/augmented")
+    key = ["file_id", "seq"]
+    full_book_features(injected).join(injected.drop("bids", "asks"), key).join(events.select(*key, "sample_idx"), key).select(
+        F.col("file_id").alias("file_name"), "sample_idx", "seq", *FEATURE_FILE_COLUMNS, "episode_id", "side", "phase",
+        "multiplier").write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    _write_feature_file(rows, out)
+    return rows
+
+
+def run_replay_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which injected episodes the trained filter catches in the recorded sessions, how soon, and its false alarms."""
+    out = out_dir or new_output_dir(spark, "backtest")
+    files = _files(spark, data_dir)
+    episodes = lb.plan_episodes(rf.replay_sizes(files))
+    lb.inject_spoofing(rf.read_depth_replay(files), episodes).write.mode("overwrite").parquet(f"{out}/augmented")
+    return replay_backtest(spark.read.parquet(f"{out}/augmented"), episodes, FilterRun(spark, data_dir).model)
 
 
 # ---------------------------------------------------------------- history
