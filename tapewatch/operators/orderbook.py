@@ -17,7 +17,7 @@ from tapewatch.functions.numeric import safe_ratio, snap_price
 SIDES = ("BID", "ASK")
 
 
-def _valid_limit() -> Column:
+def is_valid_limit() -> Column:
     finite = ~F.isnan("price") & (F.abs("price") != F.lit(float("inf")))
     return (
         (F.col("action") == "ADD")
@@ -70,7 +70,7 @@ def _order_lifecycle(actions: DataFrame) -> DataFrame:
     before it by the kind of the previous relevant event.
     """
     relevant = actions.filter(
-        F.col("order_id").isNotNull() & (_valid_limit() | (F.col("action") == "CANCEL"))
+        F.col("order_id").isNotNull() & (is_valid_limit() | (F.col("action") == "CANCEL"))
     ).select(
         "symbol", "order_id", "seq", "action", "side", "price", "volume", "account",
     )
@@ -103,7 +103,7 @@ def resting_book_and_counters(actions: DataFrame) -> tuple[DataFrame, DataFrame]
         "o.volume", "o.seq", "o.account",
     )
     # ADDs without an order id can never be matched by a cancel or repeat.
-    anonymous = actions.filter(F.col("order_id").isNull() & _valid_limit()).select(
+    anonymous = actions.filter(F.col("order_id").isNull() & is_valid_limit()).select(
         "symbol", "order_id", "side", snap_price("price").alias("price"), "volume", "seq", "account"
     )
     book = keyed_book.unionByName(anonymous)
@@ -138,7 +138,7 @@ def order_lifetimes(actions: DataFrame) -> DataFrame:
     # Read backwards, the last cancel seen is the first one after an order.
     later = Window.partitionBy("symbol", "order_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
     ended = life.withColumn("end", F.min(F.when(F.col("action") == "CANCEL", F.col("seq"))).over(later)).where("started")
-    anonymous = actions.filter(F.col("order_id").isNull() & _valid_limit()).withColumn("end", F.lit(None).cast("long"))
+    anonymous = actions.filter(F.col("order_id").isNull() & is_valid_limit()).withColumn("end", F.lit(None).cast("long"))
     columns = ["symbol", "order_id", "seq", "end", "side", snap_price("price").alias("price"), "volume", "account"]
     return ended.select(*columns).unionByName(anonymous.select(*columns))
 
