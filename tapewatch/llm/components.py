@@ -17,15 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a node with very many links costs rows, not memory.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = cut_lineage(edges), None
+    edges = cut_lineage(edges)
     while True:
-        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("sum(hash(a, b))")).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
         both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        near = both.groupBy("a").agg(F.min("b").alias("m"), F.count_if(F.col("b") < F.col("a")).alias("smaller"),
+                                     F.count_if(F.col("b") > F.col("a")).alias("larger"))
+        # Done once every node is either linked to one smaller node alone, or has larger neighbours only.
+        if near.where("smaller > 1 or smaller = 1 and larger > 0").isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        smallest = near.select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(small.union(lowest.select("a", F.col("m").alias("b"))).distinct())
