@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.llm.columns import row_key
-from tapewatch.llm.components import connected_components
+from tapewatch.llm.components import contracted_components
 from tapewatch.llm.words import LOWER, SPACED, Words, grams, mix, signed, texts, words
 from tapewatch.session import cut_lineage, ship_package
 from tapewatch.tables import table_path
@@ -114,7 +114,7 @@ def sizes_fit(a: Column, b: Column, percent: int) -> Column:
 
 def one_hub(stars: DataFrame) -> DataFrame:
     """Members and hub, with one hub for all lists that have members in common: the most frequent one."""
-    roots = cut_lineage(connected_components(stars.toDF("a", "b")))
+    roots = cut_lineage(contracted_components(stars.toDF("a", "b")))
     rooted = (stars.join(roots.withColumnRenamed("node", "hub"), "hub", "left")
               .withColumn("root", F.coalesce("root", "hub")))
     hubs = rooted.groupBy("root", "hub").count().groupBy("root").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
@@ -148,7 +148,7 @@ def compare_with_hub(stars: DataFrame, full: DataFrame, percent: int) -> DataFra
 
 def mark_linked(compared: DataFrame, links: DataFrame) -> DataFrame:
     """Add whether ``links`` connect a member to its hub, and how many members of the hub are still open."""
-    roots = connected_components(links)
+    roots = contracted_components(links)
     for side in ("set_id", "hub"):
         compared = (compared.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_of_{side}")), side, "left")
                     .withColumn(f"root_of_{side}", F.coalesce(f"root_of_{side}", side)))
@@ -225,7 +225,7 @@ def compare_blocks(stars: DataFrame, links: DataFrame, full: DataFrame, percent:
     their full sets, block by block, so that many tasks share a long list.
     """
     ship_package(full.sparkSession)
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    roots = contracted_components(links).withColumnRenamed("node", "set_id")
     members = cut_lineage(stars.union(stars.select("hub", "hub")).distinct().join(roots, "set_id", "left")
                           .withColumn("root", F.coalesce("root", "set_id")))
     groups = (members.groupBy("hub", "root").count().groupBy("hub")
@@ -303,7 +303,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     text are treated alike; without any doc_id in a group all its rows are kept.
     """
     scanned = cut_lineage(scan_sets(docs.select("doc_id", row_key().alias("row_key"), "text")))
-    roots = connected_components(similar_pairs(docs, scanned, percent)).withColumnRenamed("node", "set_id")
+    roots = contracted_components(similar_pairs(docs, scanned, percent)).withColumnRenamed("node", "set_id")
     smallest = (scanned.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
                 .join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
     groups = smallest.groupBy("root").agg(F.min("smallest").alias("component_id"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tapewatch.llm.components import connected_components
+from tapewatch.llm.components import connected_components, contracted_components
 
 
 def smallest_reachable(links):
@@ -21,5 +21,6 @@ def smallest_reachable(links):
     [(draw.randrange(90), draw.randrange(90)) for draw in [random.Random(3)] for _ in range(70)]],
     ids=["empty", "loop and null", "star", "chain", "largest in the middle", "random"])
 def test_every_node_finds_the_smallest_it_reaches(spark, links):
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert sorted(map(tuple, found)) == sorted(smallest_reachable(links))
+    table = spark.createDataFrame(links, "a long, b long").repartition(4)
+    for found in (connected_components(table), contracted_components(table), contracted_components(table, links_per_task=20)):
+        assert sorted(map(tuple, found.collect())) == sorted(smallest_reachable(links))
