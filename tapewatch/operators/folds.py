@@ -86,12 +86,20 @@ def _valid_add(side, price, volume) -> bool:
     )
 
 
-def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+TRADE_SCHEMA = (
+    "taker_id bigint, maker_id bigint, symbol string, seq bigint, price double, volume bigint, "
+    "buyer string, seller string, buy_order_id bigint, sell_order_id bigint"
+)
+_TRADE_COLS = [c.strip().split(" ")[0] for c in TRADE_SCHEMA.split(",")]
+
+
+def match_orders(batches: Iterator[pd.DataFrame], tape: list[tuple] | None = None) -> Iterator[pd.DataFrame]:
     """Price-time priority matching of each symbol's order log.
 
     Input rows are sorted by (symbol, seq). Emits one 'ADD' row per ADD
     (when its outcome is final), one 'REST' row per order still resting at
-    the end, and one 'SYM' row of counters per symbol.
+    the end, and one 'SYM' row of counters per symbol. Trades go to ``tape``,
+    which the caller may empty after every frame.
     """
     out: list[tuple] = []
     state = None
@@ -111,8 +119,11 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out.append(("SYM", sym, None, None, None, None, None, None, None, None, None, None, None, None, None,
                     c[0], c[1] + c[2], c[1], c[2]))
 
-    def take(st, book_side: _Side, limit: float | None, qty: int) -> int:
-        """Consume up to qty from book_side at prices within limit; returns taken."""
+    def take(st, book_side: _Side, limit: float | None, qty: int, taker: tuple) -> int:
+        """Consume up to qty from book_side at prices within limit; returns taken.
+
+        ``taker`` is the arriving action: its id, seq, account and order id.
+        """
         taken = 0
         while qty > 0:
             best = book_side.best()
@@ -127,6 +138,9 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 e[2] -= fill
                 qty -= fill
                 taken += fill
+                if tape is not None:
+                    buy, sell = ((e[4], e[1]), taker[2:]) if book_side.is_bid else (taker[2:], (e[4], e[1]))
+                    tape.append((taker[0], e[0], st["symbol"], taker[1], best, fill, buy[0], sell[0], buy[1], sell[1]))
                 rec = st["open"][e[0]]
                 rec[2] += fill
                 if e[2] == 0:
@@ -158,10 +172,10 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 px = snap(float(price))
                 qty = int(volume)
                 if side == "BID":
-                    taken = take(state, state["asks"], px, qty)
+                    taken = take(state, state["asks"], px, qty, (aid, int(seq), account, oid))
                     own = state["bids"]
                 else:
-                    taken = take(state, state["bids"], px, qty)
+                    taken = take(state, state["bids"], px, qty, (aid, int(seq), account, oid))
                     own = state["asks"]
                 rest = qty - taken
                 if rest > 0:
@@ -186,8 +200,9 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 None, None, None, None, None, None, None, None, None))
             elif action == "MARKET":
                 if side in ("BID", "ASK") and volume is not None and not pd.isna(volume) and volume > 0:
-                    take(state, state["asks"] if side == "BID" else state["bids"], None, int(volume))
-        if len(out) >= 50000:
+                    take(state, state["asks"] if side == "BID" else state["bids"], None, int(volume),
+                         (aid, int(seq), account, None))
+        if len(out) + len(tape or ()) >= 50000:
             yield pd.DataFrame(out, columns=_ORDER_COLS, dtype=object)
             out = []
     if state is not None:
@@ -196,6 +211,14 @@ def match_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=_ORDER_COLS, dtype=object)
 
 
+def match_trades(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The trades that matching each symbol's order log produces."""
+    tape: list[tuple] = []
+    for _ in match_orders(batches, tape):
+        yield pd.DataFrame(tape, columns=_TRADE_COLS, dtype=object)
+        tape.clear()
+
+
 DEPTH_FOLD_SCHEMA = (
     "key_a string, key_b bigint, seq bigint, best_bid double, best_bid_volume bigint, "
     "best_ask double, best_ask_volume bigint, bid_levels int, ask_levels int, bid_total bigint, "
@@ -330,3 +353,49 @@ def replay_feed_levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def replay_file_levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return replay_levels(batches, reset_on_snapshot=False, with_max=True)
+
+
+def replay_feed_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return replay_levels(batches, reset_on_snapshot=True, with_max=True)
+
+
+WALL_SCHEMA = (
+    "symbol string, start_seq bigint, end_seq bigint, price double, events bigint, max_volume bigint, "
+    "ask_start double, ask_end double, ending string"
+)
+_WALL_COLS = [c.strip().split(" ")[0] for c in WALL_SCHEMA.split(",")]
+
+
+def wall_runs(batches: Iterator[pd.DataFrame], band: float) -> Iterator[pd.DataFrame]:
+    """Runs of events after which the largest bid within ``band`` of the best one has the same price.
+
+    Takes the rows of ``replay_levels``. ``ending`` is null for a run that lasts until its key's last event.
+    """
+    out: list[list] = []
+    cur, book, run = None, DepthBook(), None
+    for pdf in batches:
+        cols = [pdf[c].tolist() for c in ("key_a", "key_b", "seq", "bid_p", "bid_v", "ask_p", "ask_v")]
+        for symbol, segment, seq, bp, bv, ap, av in zip(*cols):
+            if cur != (symbol, segment):
+                if run:
+                    out.append(run)
+                cur, book, run = (symbol, segment), DepthBook(), None
+            book.apply(False, bp, bv, ap, av)
+            bids, ask = book.bids, book.asks.best()
+            best = bids.best()
+            volume, price = max(((v, p) for p, v in bids.vol.items() if p >= (1 - band) * best), default=(None, None))
+            if run and run[3] != price:
+                entries = [v for p, v in zip(bp, bv) if p == run[3]]
+                run[8] = "OUTRANKED" if run[3] in bids.vol else "PULLED" if entries and entries[-1] <= 0 else "TRADED"
+                out.append(run)
+                run = None
+            if price is not None:
+                run = run or [symbol, seq, seq, price, 0, volume, ask, ask, None]
+                run[2], run[4], run[5], run[7] = seq, run[4] + 1, max(run[5], volume), ask
+        if len(out) >= 50000:
+            yield pd.DataFrame(out, columns=_WALL_COLS)
+            out = []
+    if run:
+        out.append(run)
+    if out:
+        yield pd.DataFrame(out, columns=_WALL_COLS)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tapewatch.session import cut_lineage, ship_package
 
 
-def valid_trades(executions: DataFrame) -> DataFrame:
-    """Trades with both sides named; copies of a trade_id count once."""
+def valid_trades(executions: DataFrame, *more: str) -> DataFrame:
+    """Trades with both sides named, with ``more`` of their columns; copies of a trade_id count once."""
     return (
         executions.filter(F.col("buyer").isNotNull() & F.col("seller").isNotNull())
-        .select("trade_id", "symbol", "buyer", "seller", "volume")
+        .select("trade_id", "symbol", "buyer", "seller", "volume", *more)
         .dropDuplicates(["trade_id"])
     )
 

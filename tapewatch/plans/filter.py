@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.operators import ml
+from tapewatch.operators.drift import feature_drift
 from tapewatch.operators.labels import label_summary
+from tapewatch.operators.replay import replay_depth_raw, two_sided_features
 from tapewatch.session import new_output_dir
+from tapewatch.sources.feed import normalize_feed
 from tapewatch.sources.training import read_feature_table
 from tapewatch.tables import load
 
@@ -137,3 +140,10 @@ def run_filter_save_load(spark: SparkSession, data_dir: str, out_dir: str | None
         stored["train_negatives"], stored["train_positives"], stored["accuracy"], stored["roc_auc"], diff == 0,
     )], "num_trees int, max_depth int, seed bigint, features array<string>, train_rows bigint, "
         "train_negatives bigint, train_positives bigint, accuracy double, roc_auc double, reload_equal boolean")
+
+
+def run_filter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of each symbol's live books lie from those the filter was trained on."""
+    books = replay_depth_raw(normalize_feed(load(spark, data_dir, "feed_messages")), largest_levels=True)
+    trained, _ = split(spark, data_dir)
+    return feature_drift(two_sided_features(books, "symbol"), trained.select(*ml.FEATURES), ml.FEATURES)

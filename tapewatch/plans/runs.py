@@ -26,6 +26,11 @@ def run_replay_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.OrderReplay(load(spark, data_dir, "order_actions")).adds
 
 
+def run_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the order log produces, each tied to both orders and both accounts."""
+    return rp.OrderReplay(load(spark, data_dir, "order_actions")).trades
+
+
 def run_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.cancellation_rate(rp.OrderReplay(load(spark, data_dir, "order_actions")).counters)
 
