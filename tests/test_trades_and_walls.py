@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapewatch.operators.drift import feature_drift
 from tapewatch.operators.quotes import trades_at_quotes
 from tapewatch.operators.replay import OrderReplay, wall_history
-from tapewatch.plans import feed, graph, runs
+from tapewatch.plans import feed, filter, graph, runs
 
 ACTIONS = ("action_id long, symbol string, seq long, action string, order_id long, side string, price double, "
            "volume long, account string")
@@ -104,3 +104,9 @@ def test_drift_against_comparing_all_shares(spark):
     empty = feature_drift(spark.createDataFrame(live, "symbol string, x double, y double"),
                           spark.createDataFrame([], "x double, y double"), ["x"]).collect()
     assert [(r["train_rows"], r["distance"], r["outside"]) for r in empty] == [(0, None, None)] * 2
+
+
+def test_drift_of_live_books(spark, data_root):
+    rows = filter.run_filter_drift(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows and len({(r["symbol"], r["feature"]) for r in rows}) == len(rows)
+    assert all(0 <= r["distance"] <= 1 and 0 <= r["outside"] <= 2 * r["distance"] + 1e-9 for r in rows)
