@@ -64,7 +64,7 @@ def newest_books(events: DataFrame, largest_sale: int | None = None) -> DataFram
 
 
 def run_alert_board(spark: SparkSession, feed_source: str, out: str, filter_path: str, scenarios: DataFrame,
-                    executions: DataFrame, files_per_trigger: int = 1, p: Params = DEFAULT) -> DataFrame:
+                    executions: DataFrame, files_per_trigger: int | None = 1, p: Params = DEFAULT) -> DataFrame:
     """Follow the feed until it is drained; returns one row per symbol with a two-sided book.
 
     The filter is loaded from ``filter_path``; a missing one is an error. Each micro-batch

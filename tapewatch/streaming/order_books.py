@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -22,52 +22,14 @@ from tapewatch.operators.orderbook import imbalance, is_valid_limit
 from tapewatch.session import ship_package
 from tapewatch.streaming.sources import run_stream, table_stream
 
-#: Groups over which a symbol's actions without an order id spread.
-ANONYMOUS_GROUPS = 64
-
-ORDER_STATE = "seqs array<bigint>, sides array<string>, prices array<double>, volumes array<bigint>"
 CHANGES = ("symbol string, last_seq bigint, actions bigint, n_added bigint, n_removed bigint, "
-           "side string, price double, volume bigint, orders bigint")
+           "side string, price double, volume bigint, orders bigint, micro_batch bigint")
 BOOK_STATE = ("last_seq bigint, actions bigint, n_added bigint, n_removed bigint, "
               "sides array<string>, prices array<double>, volumes array<bigint>, orders array<bigint>")
 BOOKS = ("symbol string, last_seq bigint, actions bigint, resting_orders bigint, best_bid double, best_ask double, "
          "bid_max bigint, ask_max bigint, n_added bigint, n_removed bigint")
 
 
-def _life(actions: list[tuple]) -> tuple[tuple | None, int, int]:
-    """(resting order, times added, times removed) of one order id; a side of None is a cancel."""
-    resting, added, removed = None, 0, 0
-    for _, side, price, volume in sorted(actions, key=lambda a: a[0]):
-        if side is None:
-            removed += resting is not None
-            resting = None
-        elif resting is None:
-            resting, added = (side, price, volume), added + 1
-    return resting, added, removed
-
-
-def update_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put new actions of one order id in their place; yield how its resting order changed."""
-    symbol, order_key = key
-    new = pd.concat(list(frames))
-    rows = [(int(seq), None if cancels else side, float(price), int(volume))
-            for seq, side, price, volume, cancels, counts in
-            zip(new["seq"], new["side"], new["price"], new["volume"], new["cancels"], new["counts"]) if counts]
-    if order_key.startswith("none"):
-        # Nothing can cancel or repeat an order without an id, so it needs no state.
-        changes, added, removed = [(order[1:], 1) for order in rows], len(rows), 0
-    else:
-        known = list(zip(*state.get)) if state.exists else []
-        before, after = _life(known), _life(known + rows)
-        if rows:
-            state.update(tuple(list(column) for column in zip(*(known + rows))))
-        changes = [(order, sign) for order, sign in ((before[0], -1), (after[0], 1)) if order and before[0] != after[0]]
-        added, removed = after[1] - before[1], after[2] - before[2]
-    out = [(symbol, int(new["seq"].max()), len(new), added, removed, None, 0.0, 0, 0)]
-    out += [(symbol, 0, 0, 0, 0, side, price, sign * volume, sign) for (side, price, volume), sign in changes]
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in CHANGES.split(", ")])
-
-
 def update_levels(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add changes to a symbol's price levels and counters; yield its book."""
     last, actions, added, removed, levels = -1, 0, 0, 0, {}
@@ -78,7 +40,7 @@ def update_levels(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
         last, actions = max(last, int(pdf["last_seq"].max())), actions + int(pdf["actions"].sum())
         added, removed = added + int(pdf["n_added"].sum()), removed + int(pdf["n_removed"].sum())
         for side, price, volume, orders in zip(pdf["side"], pdf["price"], pdf["volume"], pdf["orders"]):
-            if orders:
+            if orders or volume:
                 v, n = levels.get((side, price), (0, 0))
                 levels[side, price] = v + int(volume), n + int(orders)
     levels = {level: sums for level, sums in levels.items() if sums[1]}
@@ -91,18 +53,52 @@ def update_levels(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
                          removed)], columns=[c.split()[0] for c in BOOKS.split(", ")])
 
 
+def _life(actions: Column) -> Column:
+    """The resting order of one order id after its actions, and how often one was added and removed."""
+    start = F.expr("named_struct('resting', cast(null as struct<side:string,price:double,volume:bigint>), "
+                   "'added', 0L, 'removed', 0L)")
+
+    def step(life: Column, action: Column) -> Column:
+        cancelled = F.struct(F.lit(None).cast("struct<side:string,price:double,volume:bigint>").alias("resting"),
+                             life["added"].alias("added"),
+                             (life["removed"] + life["resting"].isNotNull().cast("long")).alias("removed"))
+        added = F.struct(action["order"].alias("resting"), (life["added"] + 1).alias("added"), life["removed"].alias("removed"))
+        return F.when(action["order"].isNull(), cancelled).when(life["resting"].isNull(), added).otherwise(life)
+
+    return F.aggregate(F.sort_array(actions), start, step)
+
+
 def order_changes(actions: DataFrame) -> DataFrame:
-    """How each micro-batch's actions change the resting orders, as a stream."""
-    ship_package(actions.sparkSession)
+    """How each micro-batch's actions change the resting orders, as a stream in update mode."""
     cancels = F.col("action") == "CANCEL"
-    order_key = F.coalesce(F.col("order_id").cast("string"),
-                           F.concat(F.lit("none"), F.pmod(F.hash("seq"), F.lit(ANONYMOUS_GROUPS)).cast("string")))
-    rows = actions.select(
-        "symbol", order_key.alias("order_key"), "seq", "side", F.coalesce(snap_price("price"), F.lit(0.0)).alias("price"),
-        F.coalesce("volume", F.lit(0)).alias("volume"), cancels.alias("cancels"),
-        F.coalesce(is_valid_limit() | (cancels & F.col("order_id").isNotNull()), F.lit(False)).alias("counts"))
-    return rows.groupBy("symbol", "order_key").applyInPandasWithState(
-        update_order, CHANGES, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
+    order = F.struct("side", F.coalesce(snap_price("price"), F.lit(0.0)).alias("price"),
+                     F.coalesce("volume", F.lit(0)).cast("long").alias("volume"))
+    rows = actions.select("symbol", "order_id", "seq", F.when(~cancels, order).alias("order"),
+                          F.coalesce(is_valid_limit() | cancels, F.lit(False)).alias("counts"))
+    # Nothing can cancel or repeat an order without an id, so it needs no state.
+    rests = F.col("counts") & F.col("order_id").isNull() & F.col("order").isNotNull()
+    one = rests.cast("long")
+    arrived = rows.select("symbol", F.col("seq").alias("last_seq"), F.lit(1).cast("long").alias("actions"), one.alias("n_added"),
+                          F.lit(0).cast("long").alias("n_removed"), F.when(rests, F.col("order")).alias("order"), one.alias("orders"))
+    # One micro-batch has one current time, which tells its actions from those known before.
+    now = F.current_timestamp()
+    orders = rows.where("counts and order_id is not null").withColumn("arrival", now).groupBy("symbol", "order_id").agg(
+        F.collect_list(F.struct("seq", "order", "arrival")).alias("known")).withColumn("now", now)
+    lives = orders.select("symbol", _life(F.filter("known", lambda a: a["arrival"] < F.col("now"))).alias("before"),
+                          _life(F.col("known")).alias("after"))
+    before, after = F.col("before"), F.col("after")
+
+    def change(resting: Column, sign: int, n_added: Column, n_removed: Column) -> Column:
+        none = F.lit(0).cast("long")
+        return F.struct(none.alias("last_seq"), none.alias("actions"), n_added.alias("n_added"), n_removed.alias("n_removed"),
+                        resting.alias("order"), F.when(resting.isNull(), none).otherwise(F.lit(sign).cast("long")).alias("orders"))
+
+    turned = lives.select("symbol", F.inline(F.array(
+        change(before["resting"], -1, -before["added"], -before["removed"]),
+        change(after["resting"], 1, after["added"], after["removed"]))))
+    return arrived.unionByName(turned).select(
+        "symbol", "last_seq", "actions", "n_added", "n_removed", "order.side", "order.price",
+        F.coalesce(F.col("order.volume") * F.col("orders"), F.lit(0)).alias("volume"), "orders")
 
 
 def order_books(changes: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -118,7 +114,7 @@ def order_books(changes: DataFrame, p: Params = DEFAULT) -> DataFrame:
         safe_ratio(F.col("n_removed"), F.col("n_added")).alias("cancel_rate"))
 
 
-def run_order_book_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int = 1) -> DataFrame:
+def run_order_book_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Follow the order log until it is drained; returns each symbol's newest book.
 
     Every micro-batch's touched books lie in ``{out}/order_books``. A further run with
@@ -127,10 +123,14 @@ def run_order_book_stream(spark: SparkSession, source: str, out: str, files_per_
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/order_books/micro_batch={batch_id}")
 
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(c).alias(c) for c in ("actions", "n_added", "n_removed", "volume", "orders")]
+        batch.groupBy("symbol", "side", "price").agg(F.max("last_seq").alias("last_seq"), *sums).write.mode("overwrite").parquet(
+            f"{out}/order_changes/micro_batch={batch_id}")
+
     changes = order_changes(table_stream(spark, source, "order_actions", files_per_trigger))
-    # The file sink lists what it committed, so a repeated batch adds no change twice.
-    run_stream(changes.writeStream.format("parquet").option("path", f"{out}/order_changes").outputMode("append"),
-               f"{out}/_order_changes_checkpoint")
+    # The second stream starts when all batches of the first are committed, so it never meets one that is repeated later.
+    run_stream(changes.writeStream.outputMode("update").foreachBatch(write_changes), f"{out}/_order_changes_checkpoint")
     books = order_books(spark.readStream.schema(CHANGES).parquet(f"{out}/order_changes"))
     run_stream(books.writeStream.outputMode("append").foreachBatch(write), f"{out}/_order_books_checkpoint")
     books = spark.read.parquet(f"{out}/order_books")

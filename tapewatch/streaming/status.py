@@ -25,7 +25,7 @@ def status_board_stream(reports: DataFrame) -> DataFrame:
     return latest_status(reports)
 
 
-def run_status_board(spark: SparkSession, source: str, out: str, files_per_trigger: int = 1) -> DataFrame:
+def run_status_board(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = 1) -> DataFrame:
     stream = status_board_stream(table_stream(spark, source, "status_reports", files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +57,7 @@ def traffic_stream(messages: DataFrame) -> DataFrame:
         (F.col("bytes_in") / F.col("messages")).alias("mean_size"))
 
 
-def run_traffic_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int = 1) -> DataFrame:
+def run_traffic_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Per-minute traffic counters kept in checkpointed window state.
 
     Windows are emitted in update mode; the last emitted row of a minute is

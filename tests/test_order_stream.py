@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tapewatch.operators import orderbook as ob
+from tapewatch.plans.streams import run_stream_order_books
 from tapewatch.streaming.order_books import run_order_book_stream
 from tapewatch.tables import SCHEMAS, load
 
@@ -43,3 +44,13 @@ def test_late_cancel_frees_a_reused_id(spark, scratch_dir):
         seen.append(sorted(map(tuple, books.select(*columns).collect())))
     empty = ("T", 1, 0, None, None, 0.0, 0.0)
     assert seen == [[("S", 3, 2, 10.0, 11.0, 2.0, 0.0), empty], [("S", 5, 2, 9.0, 11.0, 5.0, 1 / 3), empty]]
+
+
+def test_many_small_files_of_the_log_are_read_at_once(spark, scratch_dir):
+    for i in range(4):
+        spark.createDataFrame([(i, "S", i, "ADD", i, "BID", 10.0 + i, 2, 0, None)], SCHEMAS["order_actions"]).coalesce(1).write.mode(
+            "append").parquet(f"{scratch_dir}/order_actions.parquet")
+    book = run_stream_order_books(spark, scratch_dir, f"{scratch_dir}/out").select("actions", "resting_orders", "best_bid").collect()
+    assert list(map(tuple, book)) == [(4, 4, 13.0)]
+    batches = os.listdir(f"{scratch_dir}/out/_order_changes_checkpoint/commits")
+    assert [b for b in batches if b.isdigit()] == ["0"]
