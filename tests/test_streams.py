@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import replay as rp
 from tapewatch.operators.folds import _Levels
+from tapewatch.plans import feed as feed_jobs
 from tapewatch.sources import feed
 from tapewatch.streaming import books, capture, status
 from tapewatch.tables import SCHEMAS, load
@@ -99,15 +100,25 @@ def test_capture_keeps_the_first_delivery_across_runs(spark, scratch_dir):
     source, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "captured")
     delta = '{"e":"depthUpdate","E":%d,"b":[["1","2"]],"a":[]}'
     runs = [[(3, "S", 7, 60_000, delta % 3), (2, "S", 7, 60_001, delta % 2), (1, "S", 7, 1, "{broken"), (4, "T", 7, 2, delta % 4)],
-            [(5, "S", 7, 60_002, delta % 5), (6, "S", 7 + capture.BLOCK, 3, delta % 6), (7, "S", 8, 4, '{"e":"trade"}'),
+            [(5, "S", 7, 60_002, delta % 5), (6, "S", 7 + 1024, 3, delta % 6), (7, "S", 8, 4, '{"e":"trade"}'),
              (8, "S", 8, 5, delta % 8)]]
     for rows in runs:
         spark.createDataFrame(rows, SCHEMAS["feed_messages"]).coalesce(1).write.mode("append").parquet(source)
         capture.capture_feed(spark, source, out)
     capture.capture_feed(spark, source, out)
     events = spark.read.parquet(f"{out}/events").select("symbol", "seq", "event_ms").collect()
-    assert sorted(map(tuple, events)) == [("S", 7, 2), ("S", 8, 8), ("S", 7 + capture.BLOCK, 6), ("T", 7, 4)]
+    assert sorted(map(tuple, events)) == [("S", 7, 2), ("S", 8, 8), ("S", 7 + 1024, 6), ("T", 7, 4)]
     dropped = spark.read.parquet(f"{out}/quarantine").select("msg_id", "reason").collect()
     assert sorted(map(tuple, dropped)) == [(1, "UNPARSABLE"), (3, "REPEAT"), (5, "REPEAT"), (7, "OTHER_EVENT")]
     minutes = spark.read.parquet(f"{out}/feed_stats").select("minute_ms", "messages").collect()
     assert sorted(map(tuple, minutes)) == [(0, 5), (60_000, 3)]
+
+
+def test_capture_takes_many_small_files_at_once(spark, scratch_dir):
+    delta = '{"e":"depthUpdate","E":1,"b":[["1","2"]],"a":[]}'
+    for i in range(4):
+        spark.createDataFrame([(i, "S", i // 2, i, delta)], SCHEMAS["feed_messages"]).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/feed_messages.parquet")
+    events = feed_jobs.run_feed_capture(spark, scratch_dir, f"{scratch_dir}/out").select("seq", "recv_ms").collect()
+    assert sorted(map(tuple, events)) == [(0, 0), (1, 2)]
+    assert [r[0] for r in spark.read.parquet(f"{scratch_dir}/out/events").select("batch_id").distinct().collect()] == [0]
