@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import order_history, orderbook
 from tapewatch.plans import detection
-from tapewatch.sources.matrix import read_lob_matrix
+from tapewatch.sources.matrix import matrix_to_events, read_lob_matrix
 from tapewatch.tables import SCHEMAS, load
 
 
@@ -71,6 +71,14 @@ def test_matrix_samples_are_numbered_without_gaps(spark):
     assert {r["sample_idx"]: r["values"][0] for r in rows} == {0: 10.0, 1: 12.0, 2: 5000.0, 3: 9001.0}
 
 
+def test_matrix_lines_are_parsed_once_for_all_levels(spark):
+    lines = spark.createDataFrame([(0, "a.csv", 0, ",".join(["1.5"] * 40))], SCHEMAS["matrix_lines"])
+    events = matrix_to_events(read_lob_matrix(lines))
+    steps = events._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert max(step.count("split(") for step in steps) == 1
+    assert [len(r["bids"]) for r in events.collect()] == [10]
+
+
 def test_scores_need_only_the_order_log_and_training_rows(spark, data_root, scratch_dir):
     for name in ("order_actions", "training_rows"):
         load(spark, os.path.join(data_root, "sf0.001"), name).write.parquet(f"{scratch_dir}/{name}.parquet")
