@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import replay as rp
 from tapewatch.operators.folds import _Levels
+from tapewatch.operators.replay import entry_arrays
 from tapewatch.plans import feed as feed_jobs
 from tapewatch.sources import feed
-from tapewatch.streaming import books, capture, status
+from tapewatch.streaming import books, capture, sources, status
 from tapewatch.tables import SCHEMAS, load
 
 from helpers import canon
@@ -122,3 +123,23 @@ def test_capture_takes_many_small_files_at_once(spark, scratch_dir):
     events = feed_jobs.run_feed_capture(spark, scratch_dir, f"{scratch_dir}/out").select("seq", "recv_ms").collect()
     assert sorted(map(tuple, events)) == [(0, 0), (1, 2)]
     assert [r[0] for r in spark.read.parquet(f"{scratch_dir}/out/events").select("batch_id").distinct().collect()] == [0]
+
+
+def test_entries_without_a_positive_price_and_finite_volume_are_left_out(spark):
+    sides = [["1.5", "2"], ["NaN", "1"], ["Infinity", "1"], ["-1", "1"], ["x", "1"], ["3", "-Infinity"], ["3", "NaN"], ["3"],
+             [" 4 ", "-0.5"], [None, "1"]]
+    events = spark.createDataFrame([(sides, None)], "bids array<array<string>>, asks array<array<string>>")
+    assert tuple(events.select(*entry_arrays(events)).first()) == ([1.5, 4.0], [200, -50], [], [])
+
+
+def test_a_stream_keeps_its_state_in_few_partitions(spark, scratch_dir):
+    spark.createDataFrame([(1, "S", 1, 60_000, "{}")], SCHEMAS["feed_messages"]).write.parquet(f"{scratch_dir}/feed")
+    most = max(sources.LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 50))
+    try:
+        status.run_traffic_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 50)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(f"{scratch_dir}/out/_traffic_checkpoint/state/0") if p.isdigit()]) == most
