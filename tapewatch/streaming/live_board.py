@@ -18,12 +18,11 @@ from tapewatch.config import DEFAULT, Params
 from tapewatch.operators import ml
 from tapewatch.operators.folds import DepthBook
 from tapewatch.operators.replay import entry_arrays
-from tapewatch.plans.graph import RingInputs, ring_attribution_tables
 from tapewatch.plans.stress import max_sale
 from tapewatch.session import ship_package
 from tapewatch.streaming.books import OUT_SCHEMA, book_row
 from tapewatch.streaming.capture import depth_event_stream
-from tapewatch.streaming.detect import detect_batch, follow
+from tapewatch.streaming.detect import detect_batch, follow, kept_rings
 from tapewatch.streaming.sources import run_stream
 
 EVENT_STATE = ("seqs array<bigint>, msg_ids array<bigint>, snapshots array<boolean>, bid_p array<array<double>>, "
@@ -73,9 +72,7 @@ def run_alert_board(spark: SparkSession, feed_source: str, out: str, filter_path
     ``out`` goes on where the last one stopped.
     """
     model, _ = ml.load_filter(filter_path)
-    rings = ring_attribution_tables(RingInputs(executions))
-    shapley, members = rings["shapley"].persist(), rings["rings"].persist()
-    top_rings = rings["leaders"].where("ring_rank = 1").select("symbol", "ring_id", "ringleader").persist()
+    top_rings, shapley, members = kept_rings(executions)
     scenarios = scenarios.persist()
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from tapewatch.operators.folds import _Levels
 from tapewatch.operators.replay import entry_arrays
 from tapewatch.plans import feed as feed_jobs
 from tapewatch.sources import feed
-from tapewatch.streaming import books, capture, sources, status
+from tapewatch.streaming import books, capture, detect, sources, status
 from tapewatch.tables import SCHEMAS, load
 
 from helpers import canon
@@ -140,6 +140,8 @@ def test_a_stream_keeps_its_state_in_few_partitions(spark, scratch_dir):
     try:
         status.run_traffic_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out")
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 50)
+        rings = detect.kept_rings(spark.createDataFrame([], SCHEMAS["executions"]))
+        assert all(ring.rdd.getNumPartitions() <= most for ring in rings)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([p for p in os.listdir(f"{scratch_dir}/out/_traffic_checkpoint/state/0") if p.isdigit()]) == most
