@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapewatch.streaming.capture import message_stream
 from tapewatch.streaming.sources import run_stream, table_stream
 
 
@@ -63,7 +64,7 @@ def run_traffic_stream(spark: SparkSession, source: str, out: str, files_per_tri
     Windows are emitted in update mode; the last emitted row of a minute is
     its final count.
     """
-    stream = traffic_stream(table_stream(spark, source, "feed_messages", files_per_trigger))
+    stream = traffic_stream(message_stream(spark, source, files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("micro_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(

@@ -145,3 +145,21 @@ def test_a_stream_keeps_its_state_in_few_partitions(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([p for p in os.listdir(f"{scratch_dir}/out/_traffic_checkpoint/state/0") if p.isdigit()]) == most
+
+
+def test_messages_of_one_file_are_parsed_by_several_tasks(spark, scratch_dir):
+    rows = [(i, "S", i, i, '{"e":"depthUpdate","E":1,"b":[["1","2"]],"a":[]}') for i in range(100)]
+    spark.createDataFrame(rows, SCHEMAS["feed_messages"]).coalesce(1).write.parquet(f"{scratch_dir}/feed")
+    tasks = []
+
+    def count_tasks(batch, _):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    events = capture.depth_event_stream(spark, f"{scratch_dir}/feed")
+    # Adaptive execution would merge partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sources.run_stream(events.writeStream.foreachBatch(count_tasks), f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks[0] > 1
