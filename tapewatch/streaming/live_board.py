@@ -1,67 +1,25 @@
 """The live alert board: every symbol's newest depth book, scored by a stored filter.
 
-State keeps each symbol's events since its last snapshot and replays them whenever
-more arrive, so that neither late events nor the cut into micro-batches change a book
-or its churn.
+Each symbol's events since its last snapshot are kept and replayed whenever more arrive,
+so that neither late events nor the cut into micro-batches change a book or its churn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapewatch.config import DEFAULT, Params
 from tapewatch.operators import ml
-from tapewatch.operators.folds import DepthBook
-from tapewatch.operators.replay import entry_arrays
 from tapewatch.plans.stress import max_sale
-from tapewatch.session import ship_package
-from tapewatch.streaming.books import OUT_SCHEMA, book_row
-from tapewatch.streaming.capture import depth_event_stream
 from tapewatch.streaming.detect import detect_batch, follow, kept_rings
+from tapewatch.streaming.live_books import book_events, follow_events
 from tapewatch.streaming.sources import run_stream
 
-EVENT_STATE = ("seqs array<bigint>, msg_ids array<bigint>, snapshots array<boolean>, bid_p array<array<double>>, "
-               "bid_v array<array<bigint>>, ask_p array<array<double>>, ask_v array<array<bigint>>")
 BOARD_COLUMNS = ["symbol", "last_seq", "best_bid", "best_ask", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate",
                  "prob_spoofing", "avg_risk", "max_risk", "ring_id", "ringleader", "status", "severity"]
 
 
-def replay_since_snapshot(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState,
-                          largest_sale: int | None) -> Iterator[pd.DataFrame]:
-    """Put new events of a symbol in their place and yield the book after its last one.
-
-    Of messages with one seq the smallest msg_id counts.
-    """
-    events = {event[0]: event for event in zip(*state.get)} if state.exists else {}
-    for pdf in frames:
-        for seq, msg_id, snapshot, *sides in zip(*[pdf[c] for c in ("seq", "msg_id", "is_snapshot", "bid_p", "bid_v", "ask_p", "ask_v")]):
-            if seq not in events or msg_id < events[seq][1]:
-                events[int(seq)] = (int(seq), int(msg_id), bool(snapshot), *[values.tolist() for values in sides])
-    start = max((seq for seq, event in events.items() if event[2]), default=None)
-    kept = [events[seq] for seq in sorted(events) if start is None or seq >= start]
-    state.update(tuple(list(column) for column in zip(*kept)))
-    book, gone = DepthBook(), 0
-    for _, _, snapshot, *sides in kept:
-        _, gone = book.apply(snapshot, *sides)
-    yield book_row(key[0], kept[-1][0], book.bids, book.asks, len(kept), 0, gone, largest_sale)
-
-
-def newest_books(events: DataFrame, largest_sale: int | None = None) -> DataFrame:
-    """Each touched symbol's newest book per micro-batch, with the churn of its last event."""
-    ship_package(events.sparkSession)
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return replay_since_snapshot(key, frames, state, largest_sale)
-
-    rows = events.select("symbol", "seq", "msg_id", "is_snapshot", *entry_arrays(events))
-    return rows.groupBy("symbol").applyInPandasWithState(update, OUT_SCHEMA, EVENT_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
 def run_alert_board(spark: SparkSession, feed_source: str, out: str, filter_path: str, scenarios: DataFrame,
                     executions: DataFrame, files_per_trigger: int | None = 1, p: Params = DEFAULT) -> DataFrame:
     """Follow the feed until it is drained; returns one row per symbol with a two-sided book.
@@ -74,24 +32,26 @@ def run_alert_board(spark: SparkSession, feed_source: str, out: str, filter_path
     model, _ = ml.load_filter(filter_path)
     top_rings, shapley, members = kept_rings(executions)
     scenarios = scenarios.persist()
+    largest_sale = max_sale(scenarios, p.market_volume)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        two_sided = batch.where("best_bid is not null and best_ask is not null")
+        books = follow_events(batch, batch_id, out, largest_sale).persist()
+        # All tables below read the books at once; without this, their tasks would wait for each other.
+        books.count()
+        two_sided = books.where("best_bid is not null and best_ask is not null")
         found = detect_batch(two_sided, model, scenarios, top_rings, shapley, members, p)
         quotes = two_sided.select("symbol", "best_bid", "best_ask", (F.col("best_ask") - F.col("best_bid")).alias("spread"))
         features = found["scores"].select("symbol", "spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate")
-        board = (batch.select("symbol", "last_seq", "best_bid", "best_ask").join(features, "symbol", "left")
+        board = (books.select("symbol", "last_seq", "best_bid", "best_ask").join(features, "symbol", "left")
                  .join(found["verdicts"], "symbol", "left").select(*BOARD_COLUMNS))
         tables = {"board": board, "alerts": found["alerts"].join(quotes, "symbol"), "detections": found["detections"],
                   "snapshots": found["snapshots"]}
         for name, table in tables.items():
             table.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
-        for kept in (found["scores"], found["verdicts"], batch):
+        for kept in (found["scores"], found["verdicts"], books):
             kept.unpersist()
 
-    books = newest_books(depth_event_stream(spark, feed_source, files_per_trigger), max_sale(scenarios, p.market_volume))
-    run_stream(books.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
+    run_stream(book_events(spark, feed_source, files_per_trigger).writeStream.foreachBatch(write), f"{out}/_checkpoint")
     for kept in (shapley, members, top_rings, scenarios):
         kept.unpersist()
     newest = spark.read.parquet(f"{out}/board").groupBy("symbol").agg(
